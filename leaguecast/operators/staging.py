@@ -7,6 +7,8 @@ The season comes from the loader's column, or else from the file name.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,17 +48,30 @@ STAGED_COLUMNS = (
 )
 
 
+# Raw columns each staged column is typed from.
+RAW_SOURCE = {
+    **{name: raw for raw, name in COUNT_COLUMNS},
+    **{name: raw for raw, name in ODDS_COLUMNS},
+    "file_id": "file_id", "line_no": "line_no", "div": "div", "season": "season",
+    "match_date": "date", "time": "time", "home_team": "home_team", "away_team": "away_team",
+    "result": "ftr", "ht_result": "htr", "referee": "referee", "away_shots": "as_",
+}
+
+
 def latest_loads(season_files: DataFrame) -> DataFrame:
-    """The current load of every file name: latest ``loaded_at``, ties to the larger file_id.
+    """The current load of every file name, with the season its file name gives.
 
+    The current load has the latest ``loaded_at``; ties go to the larger file_id.
     A grouped max over a (loaded_at, file_id) struct aggregates partially on each
     executor, so a file name loaded very many times never lands in one task.
     """
+    code = season_code(F.col("file_name"))
     return (season_files
             .groupBy("file_name")
             .agg(F.max(F.struct("loaded_at", "file_id")).alias("latest"))
             .select(F.col("latest.file_id").alias("file_id"), "file_name",
-                    F.col("latest.loaded_at").alias("loaded_at")))
+                    F.col("latest.loaded_at").alias("loaded_at"),
+                    season_from_code(code).alias("file_season")))
 
 
 def file_seasons(season_files: DataFrame) -> DataFrame:
@@ -66,21 +81,21 @@ def file_seasons(season_files: DataFrame) -> DataFrame:
                                season_from_code(code).alias("file_season"))
 
 
-def distinct_lines(match_rows: DataFrame) -> DataFrame:
-    """Each (file_id, line_no) once; lines appended twice are identical copies."""
-    return match_rows.dropDuplicates(["file_id", "line_no"])
-
-
-def current_rows(match_rows: DataFrame, season_files: DataFrame) -> DataFrame:
-    """Rows of the current loads, each line once, with the season from the file name.
+def current_rows(match_rows: DataFrame, season_files: DataFrame, raw_columns=None) -> DataFrame:
+    """Rows of the current loads, with ``file_season``, the season of their file name.
 
     Rows of earlier loads of a file are gone even where the later load lacks them.
-    The column ``file_season`` carries the file name's season for later filling.
+    Lines a load appended twice are still present; ``current_lines`` keeps one.
     """
-    current = latest_loads(season_files).select("file_id", "file_name")
-    seasons = file_seasons(season_files).select("file_id", "file_season")
-    return (distinct_lines(match_rows)
-            .join(current.join(seasons, "file_id"), "file_id"))
+    rows = match_rows if raw_columns is None else match_rows.select(*raw_columns)
+    loads = latest_loads(season_files).select("file_id", "file_season")
+    return rows.join(loads, "file_id")
+
+
+def current_lines(match_rows: DataFrame, season_files: DataFrame) -> DataFrame:
+    """Every raw column of the current loads, each (file_id, line_no) once."""
+    return (current_rows(match_rows, season_files).drop("file_season")
+            .dropDuplicates(["file_id", "line_no"]))
 
 
 def is_blank() -> Column:
@@ -88,11 +103,11 @@ def is_blank() -> Column:
     return F.col("div").isNull() & F.col("home_team").isNull() & F.col("away_team").isNull()
 
 
-def stage_matches(current: DataFrame) -> DataFrame:
-    """Typed, renamed matches from current-load rows; blank lines dropped, duplicates kept."""
+def typed_columns() -> dict[str, Column]:
+    """Every staged column as an expression over a current-load row."""
     counts = {name: as_count(F.col(raw), raw) for raw, name in COUNT_COLUMNS}
     odds = {name: as_odds(F.col(raw)) for raw, name in ODDS_COLUMNS}
-    typed = {
+    return {
         "file_id": F.col("file_id"),
         "line_no": F.col("line_no"),
         "div": F.col("div"),
@@ -108,9 +123,21 @@ def stage_matches(current: DataFrame) -> DataFrame:
         **counts,
         **odds,
     }
-    return current.where(~is_blank()).select(*[typed[c].alias(c) for c in STAGED_COLUMNS])
 
 
-def staged_matches(match_rows: DataFrame, season_files: DataFrame) -> DataFrame:
-    """The staging layer: current loads, each line once, typed and renamed."""
-    return stage_matches(current_rows(match_rows, season_files))
+def staged_matches(match_rows: DataFrame, season_files: DataFrame,
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """The staging layer: current loads, blank lines dropped, typed and renamed.
+
+    ``columns`` limits the staged columns built (file_id and line_no are always
+    kept). Each (file_id, line_no) appears once: lines appended twice are
+    identical, so a hash ``distinct`` over the typed columns removes the copies,
+    combining them on each executor before the shuffle. Repeated matches on
+    different lines are kept.
+    """
+    wanted = list(STAGED_COLUMNS) if columns is None else (
+        ["file_id", "line_no"] + [c for c in columns if c not in ("file_id", "line_no")])
+    raw = sorted({RAW_SOURCE[c] for c in wanted} | {"div", "home_team", "away_team"})
+    typed = typed_columns()
+    rows = current_rows(match_rows, season_files, raw).where(~is_blank())
+    return rows.select(*[typed[c].alias(c) for c in wanted]).distinct()

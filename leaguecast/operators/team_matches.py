@@ -41,6 +41,14 @@ TEAM_MATCH_MEASURES = ("shots", "shots_against", "shots_on_target", "shots_on_ta
                        "corners", "yellow_cards", "red_cards", "win_odds", "avg_close_win_odds")
 
 
+def staged_columns_for(measures: tuple[str, ...], carry: tuple[str, ...] = ()) -> list[str]:
+    """Staged columns that team_matches reads for the given measures."""
+    base = ["file_id", "line_no", "div", "season", "match_date", "home_team", "away_team",
+            "home_goals", "away_goals", "result"]
+    extra = [col for m in measures for col in SIDE_MEASURES[m]]
+    return list(dict.fromkeys(base + extra + list(carry)))
+
+
 def _side(is_home: bool, measures: tuple[str, ...], cfg: ForecastConfig) -> Column:
     own, other = ("home", "away") if is_home else ("away", "home")
     fields = [

@@ -10,15 +10,23 @@ from leaguecast.operators import features as feat
 from leaguecast.operators.staging import staged_matches as stage
 from leaguecast.operators.standings import (leader_by_matchday as leaders, league_table,
                                             points_progression as progression, with_table_position)
-from leaguecast.operators.team_matches import (TEAM_MATCH_MEASURES, numbered_team_matches,
+from leaguecast.operators.team_matches import (FEATURE_MEASURES, TEAM_MATCH_MEASURES,
+                                               numbered_team_matches, staged_columns_for,
                                                team_matches as both_sides)
 from leaguecast.plans.reference_sql import FEATURE_CTES, STAGED_CTES, TEAM_MATCH_CTES, with_ctes
 from leaguecast.sources.tables import read_raw
 
 
-def load_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_staged(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """Staged matches of ``base_dir``, building only ``columns`` when given."""
     raw = read_raw(spark, base_dir)
-    return stage(raw.match_rows, raw.season_files)
+    return stage(raw.match_rows, raw.season_files, columns)
+
+
+def staged_for(spark: SparkSession, base_dir: str, measures: tuple[str, ...] = (),
+               carry: tuple[str, ...] = ()) -> DataFrame:
+    """Staged matches with the columns team_matches needs for ``measures``."""
+    return load_staged(spark, base_dir, staged_columns_for(measures, carry))
 
 
 STAGED_MATCHES_COLUMNS = ("file_id", "line_no", "div", "season", "match_date", "home_team",
@@ -29,7 +37,7 @@ STAGED_MATCHES_COLUMNS = ("file_id", "line_no", "div", "season", "match_date", "
 
 def staged_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, renamed match rows of the current loads: the layer later jobs read."""
-    return load_staged(spark, base_dir).select(*STAGED_MATCHES_COLUMNS)
+    return load_staged(spark, base_dir, STAGED_MATCHES_COLUMNS).select(*STAGED_MATCHES_COLUMNS)
 
 
 STAGED_MATCHES_SQL = with_ctes(STAGED_CTES, "SELECT " + ", ".join(STAGED_MATCHES_COLUMNS) + " FROM staged")
@@ -42,7 +50,7 @@ TEAM_MATCHES_COLUMNS = ("file_id", "line_no", "is_home", "div", "season", "match
 
 def team_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two rows per staged match, one from each side, with that side's outcome and points."""
-    return both_sides(load_staged(spark, base_dir), TEAM_MATCH_MEASURES).select(*TEAM_MATCHES_COLUMNS)
+    return both_sides(staged_for(spark, base_dir, TEAM_MATCH_MEASURES), TEAM_MATCH_MEASURES).select(*TEAM_MATCHES_COLUMNS)
 
 
 TEAM_MATCHES_SQL = with_ctes(TEAM_MATCH_CTES, "SELECT " + ", ".join(TEAM_MATCHES_COLUMNS) + " FROM team_matches")
@@ -50,7 +58,7 @@ TEAM_MATCHES_SQL = with_ctes(TEAM_MATCH_CTES, "SELECT " + ", ".join(TEAM_MATCHES
 
 def matchday_numbers(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Each team's matches numbered in date order within a season, and newest-first up to the cutoff."""
-    tm = both_sides(load_staged(spark, base_dir), ())
+    tm = both_sides(staged_for(spark, base_dir), ())
     numbered = numbered_team_matches(tm, cfg.cutoff, keep_all=True)
     return numbered.select("file_id", "line_no", "is_home", *TEAM_SEASON_KEYS,
                            F.col("matchday").cast("int").alias("matchday"), "recency")
@@ -62,7 +70,7 @@ SELECT file_id, line_no, is_home, div, season, team, matchday, recency FROM numb
 
 def team_season_features(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Standings and rates of every team-season over its first ``cutoff`` matches."""
-    features = feat.team_season_features(load_staged(spark, base_dir), cfg)
+    features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES), cfg)
     return features.select(*TEAM_SEASON_KEYS, *feat.feature_columns(cfg))
 
 
@@ -76,7 +84,7 @@ FROM features""")
 
 def final_standings(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Season labels: points, goal difference and wins over all of a team's matches."""
-    return feat.final_standings(load_staged(spark, base_dir), cfg)
+    return feat.final_standings(staged_for(spark, base_dir), cfg)
 
 
 FINAL_STANDINGS_SQL = with_ctes(FEATURE_CTES, "SELECT * FROM final_standings")
@@ -89,7 +97,7 @@ TRAINING_SPINE_COLUMNS = ("div", "season", "team", "is_prediction_row", "matches
 
 
 def spine_frame(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    return feat.training_spine(load_staged(spark, base_dir), cfg)
+    return feat.training_spine(staged_for(spark, base_dir, FEATURE_MEASURES), cfg)
 
 
 def training_spine(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
@@ -102,7 +110,7 @@ TRAINING_SPINE_SQL = with_ctes(FEATURE_CTES, "SELECT " + ", ".join(TRAINING_SPIN
 
 def standings_at_cutoff(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Every division's table after each team's first ``cutoff`` matches, with positions."""
-    features = feat.team_season_features(load_staged(spark, base_dir), cfg)
+    features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES), cfg)
     table = with_table_position(features, "current_points", "goal_difference", "goals_scored")
     return table.select(*TEAM_SEASON_KEYS, "position", "matches_played", "current_points",
                         "goal_difference", "goals_scored", "wins", "draws", "losses")
@@ -118,7 +126,7 @@ FROM features""")
 
 def final_league_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every division's full-season table with positions; the season in progress as it stands."""
-    table = league_table(both_sides(load_staged(spark, base_dir), ()))
+    table = league_table(both_sides(staged_for(spark, base_dir), ()))
     return table.select(*TEAM_SEASON_KEYS, "position", "played", "points", "wins", "draws",
                         "losses", "goals_for", "goals_against", "goal_difference")
 
@@ -139,7 +147,7 @@ FROM totals""")
 
 def points_progression(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Cumulative points and goal difference of every team after each of its matches."""
-    numbered = numbered_team_matches(both_sides(load_staged(spark, base_dir), ()), cfg.cutoff)
+    numbered = numbered_team_matches(both_sides(staged_for(spark, base_dir), ()), cfg.cutoff)
     return progression(numbered).select(*TEAM_SEASON_KEYS, F.col("matchday").cast("int"),
                                         "match_date", "points", "cum_points", "cum_goal_difference")
 
@@ -154,7 +162,7 @@ WINDOW w AS (PARTITION BY div, season, team ORDER BY matchday ROWS BETWEEN UNBOU
 
 def leader_by_matchday(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Who led each division-season on points after each number of matches played."""
-    numbered = numbered_team_matches(both_sides(load_staged(spark, base_dir), ()), cfg.cutoff)
+    numbered = numbered_team_matches(both_sides(staged_for(spark, base_dir), ()), cfg.cutoff)
     return leaders(progression(numbered)).select(
         "div", "season", F.col("matchday").cast("int"), "leader", "leader_points", "lead")
 
