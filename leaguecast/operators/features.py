@@ -7,7 +7,7 @@ columns aggregate only rows up to the cutoff, label columns aggregate every row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
@@ -185,3 +185,33 @@ def training_rows(design: DataFrame) -> DataFrame:
 
 def prediction_rows(design: DataFrame) -> DataFrame:
     return design.where(F.col("is_prediction_row"))
+
+
+def features_at_every_cutoff(numbered: DataFrame, max_cutoff: int = 38, form_window: int = 5) -> DataFrame:
+    """Features of every team-season at each cutoff 1..max_cutoff in one sorted pass.
+
+    Running aggregates over the matchday order give each row the features at a
+    cutoff equal to its matchday; a team's last row also stands for every later
+    cutoff. So each row emits one cutoff, and the last row emits the rest.
+    """
+    order = Window.partitionBy(*TEAM_SEASON_KEYS).orderBy("matchday")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    recent = order.rowsBetween(-(form_window - 1), Window.currentRow)
+    played = F.count(F.lit(1)).over(Window.partitionBy(*TEAM_SEASON_KEYS))
+    odds = F.col("avg_close_win_odds")
+    m = F.col("matchday")
+    running = numbered.select(
+        *TEAM_SEASON_KEYS, m.alias("matchday"), played.alias("played"),
+        F.count(F.lit(1)).over(so_far).alias("matches_played"),
+        F.sum("points").over(so_far).alias("current_points"),
+        (F.sum("goals_scored").over(so_far) - F.sum("goals_conceded").over(so_far)).alias("goal_difference"),
+        round3(F.avg("points").over(so_far)).alias("points_per_game"),
+        round3(F.avg("points").over(recent)).alias(form_column(form_window)),
+        round3(F.avg(F.when(odds != 0, 1.0 / odds)).over(so_far)).alias("avg_implied_win_prob"))
+    m, n = F.col("matchday"), F.col("played")
+    cutoffs = (F.when(m > max_cutoff, F.array().cast("array<int>"))
+               .when(m == n, F.sequence(m.cast("int"), F.lit(max_cutoff)))
+               .otherwise(F.array(m.cast("int"))))
+    return running.select(*TEAM_SEASON_KEYS, F.explode(cutoffs).alias("cutoff"), "matches_played",
+                          "current_points", "goal_difference", "points_per_game", form_column(form_window),
+                          "avg_implied_win_prob")

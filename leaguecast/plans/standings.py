@@ -13,7 +13,7 @@ from leaguecast.operators.standings import (leader_by_matchday as leaders, leagu
 from leaguecast.operators.team_matches import (FEATURE_MEASURES, TEAM_MATCH_MEASURES,
                                                numbered_team_matches, staged_columns_for,
                                                team_matches as both_sides)
-from leaguecast.plans.reference_sql import FEATURE_CTES, STAGED_CTES, TEAM_MATCH_CTES, with_ctes
+from leaguecast.plans.reference_sql import FEATURE_CTES, STAGED_CTES, TEAM_MATCH_CTES, round3, with_ctes
 from leaguecast.sources.tables import read_raw
 
 
@@ -186,3 +186,24 @@ SELECT div, season, matchday,
   CAST(max(CASE WHEN rk = 1 THEN cum_points END) - coalesce(max(CASE WHEN rk = 2 THEN cum_points END),
        max(CASE WHEN rk = 1 THEN cum_points END)) AS BIGINT) AS lead
 FROM ranked GROUP BY div, season, matchday""")
+
+
+def features_at_every_cutoff(spark: SparkSession, base_dir: str, max_cutoff: int = 38) -> DataFrame:
+    """Team-season features at every cutoff from 1 to 38 matches, for backtests at other cutoffs."""
+    tm = both_sides(staged_for(spark, base_dir, ("avg_close_win_odds",)), ("avg_close_win_odds",))
+    numbered = numbered_team_matches(tm, max_cutoff)
+    return feat.features_at_every_cutoff(numbered, max_cutoff)
+
+
+FEATURES_AT_EVERY_CUTOFF_SQL = with_ctes(TEAM_MATCH_CTES, f""",
+cutoffs AS (SELECT CAST(range AS INTEGER) AS cutoff FROM range(1, 39)),
+cut AS (
+  SELECT n.*, c.cutoff, least(n.team_rows, c.cutoff) AS counted
+  FROM numbered n JOIN cutoffs c ON n.matchday <= c.cutoff
+)
+SELECT div, season, team, cutoff, count(*) AS matches_played, CAST(sum(points) AS BIGINT) AS current_points,
+  CAST(sum(goals_scored) - sum(goals_conceded) AS BIGINT) AS goal_difference,
+  {round3('avg(points)')} AS points_per_game,
+  {round3('avg(CASE WHEN matchday > counted - 5 THEN points END)')} AS last_5_ppg,
+  {round3('avg(CASE WHEN avg_close_win_odds <> 0 THEN 1.0 / avg_close_win_odds END)')} AS avg_implied_win_prob
+FROM cut GROUP BY div, season, team, cutoff""")
