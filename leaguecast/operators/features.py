@@ -92,7 +92,11 @@ def feature_columns(cfg: ForecastConfig = DEFAULT) -> list[str]:
 
 def team_season_features(staged: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Per (div, season, team): standings and rates over the first ``cutoff`` matches."""
-    tm = team_matches(staged, FEATURE_MEASURES, cfg)
+    return team_season_features_from(team_matches(staged, FEATURE_MEASURES, cfg), cfg)
+
+
+def team_season_features_from(tm: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Features from team-match rows that carry the feature measures."""
     numbered = numbered_team_matches(tm, cfg.cutoff, keep_all=False)
     return numbered.groupBy(*TEAM_SEASON_KEYS).agg(*feature_aggregates(cfg))
 

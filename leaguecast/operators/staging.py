@@ -125,9 +125,8 @@ def typed_columns() -> dict[str, Column]:
     }
 
 
-def staged_matches(match_rows: DataFrame, season_files: DataFrame,
-                   columns: Sequence[str] | None = None) -> DataFrame:
-    """The staging layer: current loads, blank lines dropped, typed and renamed.
+def stage_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Type current-load rows that carry ``file_season``; blank lines dropped, copies removed.
 
     ``columns`` limits the staged columns built (file_id and line_no are always
     kept). Each (file_id, line_no) appears once: lines appended twice are
@@ -137,7 +136,21 @@ def staged_matches(match_rows: DataFrame, season_files: DataFrame,
     """
     wanted = list(STAGED_COLUMNS) if columns is None else (
         ["file_id", "line_no"] + [c for c in columns if c not in ("file_id", "line_no")])
-    raw = sorted({RAW_SOURCE[c] for c in wanted} | {"div", "home_team", "away_team"})
     typed = typed_columns()
-    rows = current_rows(match_rows, season_files, raw).where(~is_blank())
-    return rows.select(*[typed[c].alias(c) for c in wanted]).distinct()
+    return rows.where(~is_blank()).select(*[typed[c].alias(c) for c in wanted]).distinct()
+
+
+def raw_columns_for(columns: Sequence[str] | None) -> list[str]:
+    wanted = list(STAGED_COLUMNS) if columns is None else ["file_id", "line_no", *columns]
+    return sorted({RAW_SOURCE[c] for c in wanted} | {"div", "home_team", "away_team"})
+
+
+def staged_matches(match_rows: DataFrame, season_files: DataFrame,
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """The staging layer: current loads, blank lines dropped, typed and renamed."""
+    return stage_rows(current_rows(match_rows, season_files, raw_columns_for(columns)), columns)
+
+
+def with_file_season(rows: DataFrame) -> DataFrame:
+    """Add ``file_season`` from a ``file_name`` column the rows carry."""
+    return rows.withColumn("file_season", season_from_code(season_code(F.col("file_name"))))
