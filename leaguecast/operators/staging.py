@@ -125,19 +125,21 @@ def typed_columns() -> dict[str, Column]:
     }
 
 
-def stage_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def stage_rows(rows: DataFrame, columns: Sequence[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Type current-load rows that carry ``file_season``; blank lines dropped, copies removed.
 
     ``columns`` limits the staged columns built (file_id and line_no are always
     kept). Each (file_id, line_no) appears once: lines appended twice are
     identical, so a hash ``distinct`` over the typed columns removes the copies,
     combining them on each executor before the shuffle. Repeated matches on
-    different lines are kept.
+    different lines are kept. With ``dedupe=False`` copies stay, for callers
+    that remove them later inside a shuffle they need anyway.
     """
     wanted = list(STAGED_COLUMNS) if columns is None else (
         ["file_id", "line_no"] + [c for c in columns if c not in ("file_id", "line_no")])
     typed = typed_columns()
-    return rows.where(~is_blank()).select(*[typed[c].alias(c) for c in wanted]).distinct()
+    staged = rows.where(~is_blank()).select(*[typed[c].alias(c) for c in wanted])
+    return staged.distinct() if dedupe else staged
 
 
 def raw_columns_for(columns: Sequence[str] | None) -> list[str]:
@@ -146,9 +148,9 @@ def raw_columns_for(columns: Sequence[str] | None) -> list[str]:
 
 
 def staged_matches(match_rows: DataFrame, season_files: DataFrame,
-                   columns: Sequence[str] | None = None) -> DataFrame:
+                   columns: Sequence[str] | None = None, dedupe: bool = True) -> DataFrame:
     """The staging layer: current loads, blank lines dropped, typed and renamed."""
-    return stage_rows(current_rows(match_rows, season_files, raw_columns_for(columns)), columns)
+    return stage_rows(current_rows(match_rows, season_files, raw_columns_for(columns)), columns, dedupe)
 
 
 def with_file_season(rows: DataFrame) -> DataFrame:

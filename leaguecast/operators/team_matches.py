@@ -76,6 +76,16 @@ def team_matches(staged: DataFrame, measures: tuple[str, ...] = TEAM_MATCH_MEASU
                          F.inline(sides))
 
 
+def by_team_season(tm: DataFrame) -> DataFrame:
+    """Hash-partition team-match rows on (div, season, team) and drop copies of a line.
+
+    The numbering window and the team-season aggregates need exactly this
+    partitioning, so removing copies here costs no shuffle of its own: a line
+    appended twice gives identical team rows, which meet in one partition.
+    """
+    return tm.repartition(*TEAM_SEASON_KEYS).distinct()
+
+
 def team_season_window() -> Window:
     return Window.partitionBy(*TEAM_SEASON_KEYS)
 
@@ -106,11 +116,11 @@ def with_recency(numbered: DataFrame, cutoff: int) -> DataFrame:
 def numbered_team_matches(tm: DataFrame, cutoff: int, keep_all: bool = True) -> DataFrame:
     """Matchday and recency for every team-match row.
 
-    With ``keep_all=False`` only rows up to the cutoff are kept. Spark then limits
-    each team-season to its first ``cutoff`` rows on every executor before the
-    shuffle, so a team-season with very many rows never reaches one task whole.
+    Rows are partitioned by team-season first (see ``by_team_season``), so staged
+    input may still hold copies of a line. With ``keep_all=False`` only rows up
+    to the cutoff are kept.
     """
-    numbered = with_matchday(tm)
+    numbered = with_matchday(by_team_season(tm))
     if not keep_all:
         numbered = numbered.where(F.col("matchday") <= cutoff)
     return with_recency(numbered, cutoff)

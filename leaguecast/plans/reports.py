@@ -51,7 +51,7 @@ FROM staged WHERE result IN ('H', 'D', 'A') GROUP BY div, season""")
 
 def unbeaten_runs(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Longest runs without defeat and without a win per team and season."""
-    numbered = numbered_team_matches(team_matches(staged_for(spark, base_dir), ()), cfg.cutoff)
+    numbered = numbered_team_matches(team_matches(staged_for(spark, base_dir, dedupe=False), ()), cfg.cutoff)
     return reports.unbeaten_runs(numbered)
 
 
@@ -276,7 +276,7 @@ SELECT DISTINCT * FROM problems""")
 def current_form_table(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT,
                        last: int = 6) -> DataFrame:
     """Form table of the season in progress: points from each team's six latest matches."""
-    staged = staged_for(spark, base_dir).where(F.col("season") == cfg.prediction_season)
+    staged = staged_for(spark, base_dir, dedupe=False).where(F.col("season") == cfg.prediction_season)
     numbered = numbered_team_matches(team_matches(staged, ()), cfg.cutoff)
     return reports.current_form_table(numbered, last)
 

@@ -17,16 +17,20 @@ from leaguecast.plans.reference_sql import FEATURE_CTES, STAGED_CTES, TEAM_MATCH
 from leaguecast.sources.tables import read_raw
 
 
-def load_staged(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+def load_staged(spark: SparkSession, base_dir: str, columns=None, dedupe: bool = True) -> DataFrame:
     """Staged matches of ``base_dir``, building only ``columns`` when given."""
     raw = read_raw(spark, base_dir)
-    return stage(raw.match_rows, raw.season_files, columns)
+    return stage(raw.match_rows, raw.season_files, columns, dedupe)
 
 
 def staged_for(spark: SparkSession, base_dir: str, measures: tuple[str, ...] = (),
-               carry: tuple[str, ...] = ()) -> DataFrame:
-    """Staged matches with the columns team_matches needs for ``measures``."""
-    return load_staged(spark, base_dir, staged_columns_for(measures, carry))
+               carry: tuple[str, ...] = (), dedupe: bool = True) -> DataFrame:
+    """Staged matches with the columns team_matches needs for ``measures``.
+
+    ``dedupe=False`` leaves copies of a line for jobs that number matches, which
+    drop them in their team-season shuffle.
+    """
+    return load_staged(spark, base_dir, staged_columns_for(measures, carry), dedupe)
 
 
 STAGED_MATCHES_COLUMNS = ("file_id", "line_no", "div", "season", "match_date", "home_team",
@@ -58,7 +62,7 @@ TEAM_MATCHES_SQL = with_ctes(TEAM_MATCH_CTES, "SELECT " + ", ".join(TEAM_MATCHES
 
 def matchday_numbers(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Each team's matches numbered in date order within a season, and newest-first up to the cutoff."""
-    tm = both_sides(staged_for(spark, base_dir), ())
+    tm = both_sides(staged_for(spark, base_dir, dedupe=False), ())
     numbered = numbered_team_matches(tm, cfg.cutoff, keep_all=True)
     return numbered.select("file_id", "line_no", "is_home", *TEAM_SEASON_KEYS,
                            F.col("matchday").cast("int").alias("matchday"), "recency")
@@ -70,7 +74,7 @@ SELECT file_id, line_no, is_home, div, season, team, matchday, recency FROM numb
 
 def team_season_features(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Standings and rates of every team-season over its first ``cutoff`` matches."""
-    features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES), cfg)
+    features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES, dedupe=False), cfg)
     return features.select(*TEAM_SEASON_KEYS, *feat.feature_columns(cfg))
 
 
@@ -97,7 +101,7 @@ TRAINING_SPINE_COLUMNS = ("div", "season", "team", "is_prediction_row", "matches
 
 
 def spine_frame(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    return feat.training_spine(staged_for(spark, base_dir, FEATURE_MEASURES), cfg)
+    return feat.training_spine(staged_for(spark, base_dir, FEATURE_MEASURES, dedupe=False), cfg)
 
 
 def training_spine(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
@@ -110,7 +114,7 @@ TRAINING_SPINE_SQL = with_ctes(FEATURE_CTES, "SELECT " + ", ".join(TRAINING_SPIN
 
 def standings_at_cutoff(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Every division's table after each team's first ``cutoff`` matches, with positions."""
-    features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES), cfg)
+    features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES, dedupe=False), cfg)
     table = with_table_position(features, "current_points", "goal_difference", "goals_scored")
     return table.select(*TEAM_SEASON_KEYS, "position", "matches_played", "current_points",
                         "goal_difference", "goals_scored", "wins", "draws", "losses")
@@ -147,7 +151,7 @@ FROM totals""")
 
 def points_progression(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Cumulative points and goal difference of every team after each of its matches."""
-    numbered = numbered_team_matches(both_sides(staged_for(spark, base_dir), ()), cfg.cutoff)
+    numbered = numbered_team_matches(both_sides(staged_for(spark, base_dir, dedupe=False), ()), cfg.cutoff)
     return progression(numbered).select(*TEAM_SEASON_KEYS, F.col("matchday").cast("int"),
                                         "match_date", "points", "cum_points", "cum_goal_difference")
 
@@ -162,7 +166,7 @@ WINDOW w AS (PARTITION BY div, season, team ORDER BY matchday ROWS BETWEEN UNBOU
 
 def leader_by_matchday(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Who led each division-season on points after each number of matches played."""
-    numbered = numbered_team_matches(both_sides(staged_for(spark, base_dir), ()), cfg.cutoff)
+    numbered = numbered_team_matches(both_sides(staged_for(spark, base_dir, dedupe=False), ()), cfg.cutoff)
     return leaders(progression(numbered)).select(
         "div", "season", F.col("matchday").cast("int"), "leader", "leader_points", "lead")
 
@@ -190,7 +194,7 @@ FROM ranked GROUP BY div, season, matchday""")
 
 def features_at_every_cutoff(spark: SparkSession, base_dir: str, max_cutoff: int = 38) -> DataFrame:
     """Team-season features at every cutoff from 1 to 38 matches, for backtests at other cutoffs."""
-    tm = both_sides(staged_for(spark, base_dir, ("avg_close_win_odds",)), ("avg_close_win_odds",))
+    tm = both_sides(staged_for(spark, base_dir, ("avg_close_win_odds",), dedupe=False), ("avg_close_win_odds",))
     numbered = numbered_team_matches(tm, max_cutoff)
     return feat.features_at_every_cutoff(numbered, max_cutoff)
 
