@@ -25,3 +25,13 @@ def evaluate(scored: DataFrame, by: Sequence[str], label: str = "final_points",
     rows = scored.where(F.col(prediction).isNotNull() & F.col(label).isNotNull())
     return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), mae(label, prediction).alias("mae"),
                                  r2(label, prediction).alias("r2"))
+
+
+def split_sizes(df: DataFrame, split: str = "split") -> DataFrame:
+    """Rows per split value."""
+    return df.groupBy(split).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def preview(df: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in key order: a bounded look at a modelling set."""
+    return df.orderBy(*keys).limit(n)

@@ -208,3 +208,11 @@ def test_team_match_rows_are_twice_the_staged_rows_and_goal_differences_cancel(s
     labels = feat.final_standings(staged).join(complete.where(F.col("missing") == 0), ["div", "season"])
     sums = labels.groupBy("div", "season").agg(F.sum("final_goal_difference").alias("s")).collect()
     assert sums and all(r["s"] == 0 for r in sums)
+
+
+def test_loader_helpers_clean_names_and_add_a_season(spark):
+    from leaguecast.sources.season_files import ensure_season, sanitize_columns
+    df = spark.createDataFrame([("x", "pl1516.csv")], ["AS", "File"])
+    clean = sanitize_columns(df)
+    assert clean.columns == ["as_", "file"]
+    assert ensure_season(clean, "file").first()["season"] == "2015/16"
