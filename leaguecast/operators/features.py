@@ -1,8 +1,7 @@
 """Team-season features at the match cutoff, season labels and the training spine.
 
-Features and labels group the same team-match rows by the same keys. The spine
-therefore computes both in one aggregation over one numbered scan: feature
-columns aggregate only rows up to the cutoff, label columns aggregate every row.
+Features and labels group the same team-match rows by the same keys, so their
+aggregates share a hash partitioning and join without another exchange.
 """
 
 from __future__ import annotations
@@ -95,9 +94,12 @@ def team_season_features(staged: DataFrame, cfg: ForecastConfig = DEFAULT) -> Da
     return team_season_features_from(team_matches(staged, FEATURE_MEASURES, cfg), cfg)
 
 
-def team_season_features_from(tm: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Features from team-match rows that carry the feature measures."""
-    numbered = numbered_team_matches(tm, cfg.cutoff, keep_all=False)
+def team_season_features_from(tm: DataFrame, cfg: ForecastConfig = DEFAULT, deduped: bool = True) -> DataFrame:
+    """Features from team-match rows that carry the feature measures.
+
+    ``deduped`` says the rows hold each line once (staged with copies removed).
+    """
+    numbered = numbered_team_matches(tm, cfg.cutoff, keep_all=False, deduped=deduped)
     return numbered.groupBy(*TEAM_SEASON_KEYS).agg(*feature_aggregates(cfg))
 
 
@@ -112,19 +114,21 @@ def prediction_flag(cfg: ForecastConfig = DEFAULT) -> Column:
     return F.col("season").eqNullSafe(cfg.prediction_season)
 
 
-def features_with_labels(staged: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Features at the cutoff and full-season labels of every team-season, in one pass.
+def features_with_labels(staged: DataFrame, cfg: ForecastConfig = DEFAULT,
+                         label_staged: DataFrame | None = None) -> DataFrame:
+    """Features at the cutoff and full-season labels of every team-season.
 
-    Labels are NULL where a key is NULL: such a row has no label to match.
+    ``staged`` must hold each line once. Features keep at most ``cutoff`` rows per
+    team-season on every executor before their shuffle; labels are partial sums.
+    Both come out hash-partitioned on the team-season keys, so the left join adds
+    no exchange. ``label_staged`` may be a narrower staged frame (keys, goals and
+    result) for the labels, which keeps their side of the work small. NULL keys
+    match nothing and get NULL labels.
     """
-    tm = team_matches(staged, FEATURE_MEASURES, cfg)
-    numbered = numbered_team_matches(tm, cfg.cutoff, keep_all=True)
-    within = F.col("matchday") <= cfg.cutoff
-    grouped = numbered.groupBy(*TEAM_SEASON_KEYS).agg(*feature_aggregates(cfg, within),
-                                                      *label_aggregates(cfg))
-    keys_known = F.col("div").isNotNull() & F.col("season").isNotNull() & F.col("team").isNotNull()
-    return grouped.select(*TEAM_SEASON_KEYS, *feature_columns(cfg),
-                          *[F.when(keys_known, F.col(c)).alias(c) for c in LABEL_COLUMNS])
+    features = team_season_features(staged, cfg)
+    labels = final_standings(staged if label_staged is None else label_staged, cfg)
+    joined = features.join(labels, list(TEAM_SEASON_KEYS), "left")
+    return joined.select(*TEAM_SEASON_KEYS, *feature_columns(cfg), *LABEL_COLUMNS)
 
 
 def spine_columns(cfg: ForecastConfig = DEFAULT) -> list[str]:
@@ -138,9 +142,10 @@ def keep_eligible(df: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     return df.where(F.col("matches_played").between(cfg.min_matches, cfg.cutoff))
 
 
-def training_spine(staged: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+def training_spine(staged: DataFrame, cfg: ForecastConfig = DEFAULT,
+                   label_staged: DataFrame | None = None) -> DataFrame:
     """Eligible team-seasons with features, the prediction flag and season labels."""
-    both = keep_eligible(features_with_labels(staged, cfg), cfg)
+    both = keep_eligible(features_with_labels(staged, cfg, label_staged), cfg)
     return both.select(*TEAM_SEASON_KEYS, prediction_flag(cfg).alias("is_prediction_row"),
                        *spine_columns(cfg), *LABEL_COLUMNS)
 

@@ -113,14 +113,18 @@ def with_recency(numbered: DataFrame, cutoff: int) -> DataFrame:
         "recency", F.when(F.col("matchday") <= cutoff, counted - F.col("matchday") + 1).cast("int"))
 
 
-def numbered_team_matches(tm: DataFrame, cutoff: int, keep_all: bool = True) -> DataFrame:
+def numbered_team_matches(tm: DataFrame, cutoff: int, keep_all: bool = True, deduped: bool = False) -> DataFrame:
     """Matchday and recency for every team-match row.
 
-    Rows are partitioned by team-season first (see ``by_team_season``), so staged
-    input may still hold copies of a line. With ``keep_all=False`` only rows up
-    to the cutoff are kept.
+    Unless ``deduped``, rows are partitioned by team-season first (see
+    ``by_team_season``), so staged input may still hold copies of a line.
+
+    With ``keep_all=False`` only rows up to the cutoff are kept. On deduplicated
+    input Spark then keeps each team-season's first ``cutoff`` rows on every
+    executor before the shuffle, so however many rows a team-season has, at
+    most ``cutoff`` per executor reach the task that numbers it.
     """
-    numbered = with_matchday(by_team_season(tm))
+    numbered = with_matchday(tm if deduped else by_team_season(tm))
     if not keep_all:
         numbered = numbered.where(F.col("matchday") <= cutoff)
     return with_recency(numbered, cutoff)

@@ -36,7 +36,7 @@ FORECAST_RUNS_TABLE = "linear_forecast_runs"
 
 
 def spine(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    return feat.training_spine(staged_for(spark, base_dir, FEATURE_MEASURES, dedupe=False), cfg)
+    return feat.training_spine(staged_for(spark, base_dir, FEATURE_MEASURES), cfg, staged_for(spark, base_dir))
 
 
 def design(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
 from leaguecast.operators import features as feat
 from leaguecast.operators.staging import staged_matches
+from leaguecast.operators.team_matches import FEATURE_MEASURES, staged_columns_for
 from leaguecast.plans.modelling import FORECAST_TABLE, build_linear_forecast
 from leaguecast.sources.sinks import publish_table, publish_view, read_published
 from leaguecast.sources.tables import read_raw
@@ -25,13 +26,15 @@ SPINE_SUMMARY_COLUMNS = ("div", "season", "team", "is_prediction_row", "matches_
 def rebuild_layers(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Publish the staged view, then write the feature table and the spine; returns the spine.
 
-    Features and labels come from one aggregation, persisted while both tables
-    are written from it. Each write publishes a new version that replaces the
+    Features and labels are computed once, persisted while both tables are
+    written from them; the published view is the full staged layer. Each write publishes a new version that replaces the
     previous one for readers; unchanged input gives identical tables.
     """
     raw = read_raw(spark, base_dir)
     staged = publish_view(staged_matches(raw.match_rows, raw.season_files), STAGED_VIEW)
-    both = feat.features_with_labels(staged, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    for_features = staged_matches(raw.match_rows, raw.season_files, staged_columns_for(FEATURE_MEASURES))
+    for_labels = staged_matches(raw.match_rows, raw.season_files, staged_columns_for(()))
+    both = feat.features_with_labels(for_features, cfg, for_labels).persist(StorageLevel.MEMORY_AND_DISK)
     publish_table(both.select(*TEAM_SEASON_KEYS, *feat.feature_columns(cfg)), FEATURES_TABLE)
     spine = feat.keep_eligible(both, cfg).select(
         *TEAM_SEASON_KEYS, feat.prediction_flag(cfg).alias("is_prediction_row"),

@@ -74,7 +74,7 @@ SELECT file_id, line_no, is_home, div, season, team, matchday, recency FROM numb
 
 def team_season_features(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Standings and rates of every team-season over its first ``cutoff`` matches."""
-    features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES, dedupe=False), cfg)
+    features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES), cfg)
     return features.select(*TEAM_SEASON_KEYS, *feat.feature_columns(cfg))
 
 
@@ -101,7 +101,7 @@ TRAINING_SPINE_COLUMNS = ("div", "season", "team", "is_prediction_row", "matches
 
 
 def spine_frame(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    return feat.training_spine(staged_for(spark, base_dir, FEATURE_MEASURES, dedupe=False), cfg)
+    return feat.training_spine(staged_for(spark, base_dir, FEATURE_MEASURES), cfg, staged_for(spark, base_dir))
 
 
 def training_spine(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
@@ -114,7 +114,7 @@ TRAINING_SPINE_SQL = with_ctes(FEATURE_CTES, "SELECT " + ", ".join(TRAINING_SPIN
 
 def standings_at_cutoff(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Every division's table after each team's first ``cutoff`` matches, with positions."""
-    features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES, dedupe=False), cfg)
+    features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES), cfg)
     table = with_table_position(features, "current_points", "goal_difference", "goals_scored")
     return table.select(*TEAM_SEASON_KEYS, "position", "matches_played", "current_points",
                         "goal_difference", "goals_scored", "wins", "draws", "losses")
