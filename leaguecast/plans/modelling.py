@@ -20,6 +20,7 @@ from leaguecast.models import linear
 from leaguecast.models.forecast import comparison_table, predicted_table, round_half_even, round_half_up
 from leaguecast.models.impute import apply_fill, fit_median
 from leaguecast.models.metrics import evaluate, mae
+from leaguecast.models.parallel import run_concurrently
 from leaguecast.models.splits import auto_split as choose_auto_split
 from leaguecast.models.splits import holdout_split as split_holdout
 from leaguecast.models.store import load_model, save_model
@@ -230,39 +231,48 @@ def linear_forecast(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DE
 
 
 def boosted_forecast(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Trees fitted on all past seasons forecast the season in progress beside the linear forecast."""
+    """Trees fitted on all past seasons forecast the season in progress beside the linear forecast.
+
+    The tree fit and the linear forecast are independent and run concurrently.
+    """
     dm = design(spark, base_dir, cfg)
     train = boosted_training(dm).persist(StorageLevel.MEMORY_AND_DISK)
-    model = gbt.fit_boosted(train, TREE_INPUTS, cfg=cfg)
+    model, linear_result = run_concurrently(
+        lambda: gbt.fit_boosted(train, TREE_INPUTS, cfg=cfg),
+        lambda: build_linear_forecast(dm, cfg, store=False))
     current = prediction_rows(filled_design(dm)).withColumn("avg_implied_win_prob", F.col("filled_win_prob"))
     scored = gbt.predict_boosted(model, current, TREE_INPUTS, ("div", "team", "current_points"))
     boosted_side = scored.select("div", "team", F.col("current_points").cast("long").alias("current_points"),
                                  round_half_even(F.col("prediction")).alias("boosted_prediction"))
-    linear_side = build_linear_forecast(dm, cfg, store=False).table.select(
+    linear_side = linear_result.table.select(
         "div", "team", F.col("predicted_final_points").alias("linear_prediction"))
     return comparison_table(boosted_side, linear_side)
 
 
 def forecast_evaluation(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """MAE and R squared of both models, in sample and on a held-out fifth of past team-seasons."""
+    """MAE and R squared of both models, in sample and on a held-out fifth of past team-seasons.
+
+    The four fits are independent and run concurrently.
+    """
     dm = design(spark, base_dir, cfg)
     train_all = training_rows(dm)
     split = split_holdout(train_all, TEAM_SEASON_KEYS, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     part_train, part_test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
-    keep = (*TEAM_SEASON_KEYS, "final_points")
-    scored = [
-        linear.predict(linear.fit_linear(train_all, LINEAR_INPUTS), train_all, keep)
-        .withColumns({"model": F.lit("linear"), "split": F.lit("in_sample")}),
-        linear.predict(linear.fit_linear(part_train, LINEAR_INPUTS), part_test, keep)
-        .withColumns({"model": F.lit("linear"), "split": F.lit("held_out")}),
-    ]
     boosted_all = boosted_training(dm).persist(StorageLevel.MEMORY_AND_DISK)
     b_split = boosted_all.join(split.select(*TEAM_SEASON_KEYS, "split"), list(TEAM_SEASON_KEYS))
     b_train, b_test = b_split.where(F.col("split") == "train"), b_split.where(F.col("split") == "test")
-    scored += [
-        gbt.predict_boosted(gbt.fit_boosted(boosted_all, TREE_INPUTS, cfg=cfg), boosted_all, TREE_INPUTS, keep)
+    lin_all, lin_part, tree_all, tree_part = run_concurrently(
+        lambda: linear.fit_linear(train_all, LINEAR_INPUTS),
+        lambda: linear.fit_linear(part_train, LINEAR_INPUTS),
+        lambda: gbt.fit_boosted(boosted_all, TREE_INPUTS, cfg=cfg),
+        lambda: gbt.fit_boosted(b_train, TREE_INPUTS, cfg=cfg))
+    keep = (*TEAM_SEASON_KEYS, "final_points")
+    scored = [
+        linear.predict(lin_all, train_all, keep).withColumns({"model": F.lit("linear"), "split": F.lit("in_sample")}),
+        linear.predict(lin_part, part_test, keep).withColumns({"model": F.lit("linear"), "split": F.lit("held_out")}),
+        gbt.predict_boosted(tree_all, boosted_all, TREE_INPUTS, keep)
         .withColumns({"model": F.lit("boosted"), "split": F.lit("in_sample")}),
-        gbt.predict_boosted(gbt.fit_boosted(b_train, TREE_INPUTS, cfg=cfg), b_test, TREE_INPUTS, keep)
+        gbt.predict_boosted(tree_part, b_test, TREE_INPUTS, keep)
         .withColumns({"model": F.lit("boosted"), "split": F.lit("held_out")}),
     ]
     union = scored[0]
