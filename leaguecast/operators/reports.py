@@ -252,3 +252,30 @@ def current_form_table(numbered: DataFrame, last: int = 6) -> DataFrame:
                        F.array_join(F.transform("seq", lambda x: x["letter"]), "").alias("form_string"))
     order = Window.partitionBy("div").orderBy(F.desc("form_points"), F.asc_nulls_last("team"))
     return form.withColumn("form_position", F.row_number().over(order))
+
+
+def referee_home_bias(staged: DataFrame) -> DataFrame:
+    """Home win share and cards per referee against the division's own average.
+
+    Both the referee and the division figures are grouped aggregations over the
+    decided matches; the division figures join back on ``div``.
+    """
+    rows = decided(staged).withColumn("referee", normalise_person(F.col("referee")))
+    home_win = (F.col("result") == "H").cast("double")
+    per_div = rows.groupBy("div").agg(F.avg(home_win).alias("division_home_win_share"))
+    per_ref = rows.where(F.col("referee").isNotNull()).groupBy("referee", "div").agg(
+        F.count(F.lit(1)).alias("matches"), F.avg(home_win).alias("home_win_share"),
+        F.avg("home_yellow_cards").alias("avg_home_yellow"), F.avg("away_yellow_cards").alias("avg_away_yellow"))
+    return per_ref.join(per_div, "div").select(
+        "referee", "div", "matches", "home_win_share", "division_home_win_share",
+        (F.col("home_win_share") - F.col("division_home_win_share")).alias("home_win_share_gap"),
+        "avg_home_yellow", "avg_away_yellow")
+
+
+def rolling_venue_form(numbered: DataFrame, last: int = 5) -> DataFrame:
+    """Points per match over each team's last ``last`` matches at the same venue, after every match."""
+    venue = (Window.partitionBy(*TEAM_SEASON_KEYS, "is_home").orderBy("matchday")
+             .rowsBetween(-(last - 1), Window.currentRow))
+    return numbered.select(*TEAM_SEASON_KEYS, F.col("matchday").cast("int").alias("matchday"), "is_home",
+                           "points", F.count(F.lit(1)).over(venue).alias("venue_matches"),
+                           F.avg("points").over(venue).alias("venue_ppg"))

@@ -294,3 +294,39 @@ form AS (
 SELECT div, team, form_points, form_string,
   CAST(row_number() OVER (PARTITION BY div ORDER BY form_points DESC, team ASC NULLS LAST) AS INTEGER) AS form_position
 FROM form""")
+
+
+def referee_home_bias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Home win share and cards per referee, set against the division's own home win share."""
+    staged = load_staged(spark, base_dir, ("div", "referee", "result", "home_yellow_cards", "away_yellow_cards"))
+    return reports.referee_home_bias(staged)
+
+
+REFEREE_HOME_BIAS_SQL = with_ctes(STAGED_CTES, r""",
+decided AS (
+  SELECT *, nullif(trim(lower(regexp_replace(trim(referee), '\s+', ' ', 'g'))), '') AS ref,
+    CASE WHEN result = 'H' THEN 1.0 ELSE 0.0 END AS hw
+  FROM staged WHERE result IN ('H', 'D', 'A')
+),
+per_div AS (SELECT div, avg(hw)::DOUBLE AS division_home_win_share FROM decided GROUP BY div),
+per_ref AS (
+  SELECT ref AS referee, div, count(*) AS matches, avg(hw)::DOUBLE AS home_win_share,
+    avg(home_yellow_cards) AS avg_home_yellow, avg(away_yellow_cards) AS avg_away_yellow
+  FROM decided WHERE ref IS NOT NULL GROUP BY ref, div
+)
+SELECT r.referee, r.div, r.matches, r.home_win_share, d.division_home_win_share,
+  r.home_win_share - d.division_home_win_share AS home_win_share_gap, r.avg_home_yellow, r.avg_away_yellow
+FROM per_ref r JOIN per_div d USING (div)""")
+
+
+def rolling_venue_form(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Each team's points per match over its last five home, or away, matches after every match."""
+    numbered = numbered_team_matches(team_matches(staged_for(spark, base_dir, dedupe=False), ()), cfg.cutoff)
+    return reports.rolling_venue_form(numbered)
+
+
+ROLLING_VENUE_FORM_SQL = with_ctes(TEAM_MATCH_CTES, """
+SELECT div, season, team, matchday, is_home, points,
+  count(*) OVER w AS venue_matches, avg(points) OVER w AS venue_ppg
+FROM numbered
+WINDOW w AS (PARTITION BY div, season, team, is_home ORDER BY matchday ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)""")
