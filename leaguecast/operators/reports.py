@@ -279,3 +279,42 @@ def rolling_venue_form(numbered: DataFrame, last: int = 5) -> DataFrame:
     return numbered.select(*TEAM_SEASON_KEYS, F.col("matchday").cast("int").alias("matchday"), "is_home",
                            "points", F.count(F.lit(1)).over(venue).alias("venue_matches"),
                            F.avg("points").over(venue).alias("venue_ppg"))
+
+
+def unbeaten_runs_by_ranges(tm: DataFrame, cutoff: int) -> DataFrame:
+    """As ``unbeaten_runs`` on deduplicated rows, with team-seasons split by ranges.
+
+    A run ends at the latest earlier row that breaks it; its length is the
+    distance back to that row, found from block prefixes, then the longest run
+    per team-season is a grouped aggregate.
+    """
+    from leaguecast.operators.team_matches import numbered_by_ranges
+    flagged = tm.withColumns({"_breaks_unbeaten": ~((F.col("win") == 1) | (F.col("draw") == 1)),
+                              "_breaks_winless": F.col("win") != 0})
+    rows, blocks = numbered_by_ranges(flagged, cutoff, flags=("_breaks_unbeaten", "_breaks_winless"))
+    md = F.col("matchday")
+    u = F.when(~F.col("_breaks_unbeaten"), md - F.coalesce(blocks.last_flagged("_breaks_unbeaten"), F.lit(0)))
+    w = F.when(~F.col("_breaks_winless"), md - F.coalesce(blocks.last_flagged("_breaks_winless"), F.lit(0)))
+    runs = rows.select(*TEAM_SEASON_KEYS, "matchday", F.coalesce(u, F.lit(0)).alias("u"),
+                       F.coalesce(w, F.lit(0)).alias("w"))
+    best = runs.groupBy(*TEAM_SEASON_KEYS).agg(
+        F.max(F.struct(F.col("u"), (-F.col("matchday")).alias("neg_end"))).alias("bu"),
+        F.max("w").alias("longest_winless"))
+    longest = F.col("bu.u").cast("int")
+    start = F.when(longest > 0, -F.col("bu.neg_end") - longest + 1).cast("int")
+    return best.select(*TEAM_SEASON_KEYS, longest.alias("longest_unbeaten"), start.alias("unbeaten_start"),
+                       F.col("longest_winless").cast("int").alias("longest_winless"))
+
+
+def current_form_from_numbered(numbered: DataFrame, last: int = 6) -> DataFrame:
+    """As ``current_form_table`` on rows that already carry ``team_rows``."""
+    recent = numbered.where(F.col("team_rows") - F.col("matchday") < last)
+    letter = (F.when(F.col("win") == 1, "W").when(F.col("draw") == 1, "D")
+              .when(F.col("loss") == 1, "L").otherwise("?"))
+    form = recent.groupBy(*TEAM_SEASON_KEYS).agg(
+        F.sum("points").cast("long").alias("form_points"),
+        F.array_sort(F.collect_list(F.struct(F.col("matchday"), letter.alias("letter")))).alias("seq"))
+    form = form.select("div", "team", "form_points",
+                       F.array_join(F.transform("seq", lambda x: x["letter"]), "").alias("form_string"))
+    order = Window.partitionBy("div").orderBy(F.desc("form_points"), F.asc_nulls_last("team"))
+    return form.withColumn("form_position", F.row_number().over(order))

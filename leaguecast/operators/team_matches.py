@@ -128,3 +128,22 @@ def numbered_team_matches(tm: DataFrame, cutoff: int, keep_all: bool = True, ded
     if not keep_all:
         numbered = numbered.where(F.col("matchday") <= cutoff)
     return with_recency(numbered, cutoff)
+
+
+def numbered_by_ranges(tm: DataFrame, cutoff: int, sums: tuple[str, ...] = (),
+                       flags: tuple[str, ...] = ()) -> tuple[DataFrame, "Blocks"]:
+    """Matchday and recency of every row, without any task holding a whole team-season.
+
+    ``tm`` must hold each line once. Rows are split into ranges of (team-season,
+    matchday order); see ``ordered.ordered_blocks``. Returns the numbered rows and
+    the blocks, for running sums of ``sums`` and latest positions of ``flags``.
+    """
+    from leaguecast.operators.ordered import ordered_blocks
+    blocks = ordered_blocks(tm, TEAM_SEASON_KEYS, matchday_order(), sums=sums, flags=flags)
+    matchday = blocks.position().cast("int")
+    counted = F.least(blocks.group_rows(), F.lit(cutoff))
+    rows = (blocks.rows.withColumn("matchday", matchday)
+            .withColumn("recency", F.when(F.col("matchday") <= cutoff,
+                                          counted - F.col("matchday") + 1).cast("int"))
+            .withColumn("team_rows", blocks.group_rows()))
+    return rows, blocks

@@ -9,7 +9,7 @@ from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
 from leaguecast.operators import features as feat
 from leaguecast.operators import reports
 from leaguecast.operators.staging import staged_matches
-from leaguecast.operators.team_matches import numbered_team_matches, team_matches
+from leaguecast.operators.team_matches import numbered_by_ranges, numbered_team_matches, team_matches
 from leaguecast.plans.reference_sql import FEATURE_CTES, STAGED_CTES, TEAM_MATCH_CTES, with_ctes
 from leaguecast.plans.standings import load_staged, staged_for
 from leaguecast.sources.tables import read_raw
@@ -51,8 +51,7 @@ FROM staged WHERE result IN ('H', 'D', 'A') GROUP BY div, season""")
 
 def unbeaten_runs(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Longest runs without defeat and without a win per team and season."""
-    numbered = numbered_team_matches(team_matches(staged_for(spark, base_dir, dedupe=False), ()), cfg.cutoff)
-    return reports.unbeaten_runs(numbered)
+    return reports.unbeaten_runs_by_ranges(team_matches(staged_for(spark, base_dir), ()), cfg.cutoff)
 
 
 UNBEATEN_RUNS_SQL = with_ctes(TEAM_MATCH_CTES, """,
@@ -276,9 +275,9 @@ SELECT DISTINCT * FROM problems""")
 def current_form_table(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT,
                        last: int = 6) -> DataFrame:
     """Form table of the season in progress: points from each team's six latest matches."""
-    staged = staged_for(spark, base_dir, dedupe=False).where(F.col("season") == cfg.prediction_season)
-    numbered = numbered_team_matches(team_matches(staged, ()), cfg.cutoff)
-    return reports.current_form_table(numbered, last)
+    staged = staged_for(spark, base_dir).where(F.col("season") == cfg.prediction_season)
+    numbered, _ = numbered_by_ranges(team_matches(staged, ()), cfg.cutoff)
+    return reports.current_form_from_numbered(numbered, last)
 
 
 CURRENT_FORM_TABLE_SQL = with_ctes(TEAM_MATCH_CTES, """,

@@ -9,8 +9,9 @@ from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
 from leaguecast.operators import features as feat
 from leaguecast.operators.staging import staged_matches as stage
 from leaguecast.operators.standings import (leader_by_matchday as leaders, league_table,
-                                            points_progression as progression, with_table_position)
-from leaguecast.operators.team_matches import (FEATURE_MEASURES, TEAM_MATCH_MEASURES,
+                                            points_progression_by_ranges as progression_by_ranges,
+                                            with_table_position)
+from leaguecast.operators.team_matches import (FEATURE_MEASURES, TEAM_MATCH_MEASURES, numbered_by_ranges,
                                                numbered_team_matches, staged_columns_for,
                                                team_matches as both_sides)
 from leaguecast.plans.reference_sql import FEATURE_CTES, STAGED_CTES, TEAM_MATCH_CTES, round3, with_ctes
@@ -61,11 +62,12 @@ TEAM_MATCHES_SQL = with_ctes(TEAM_MATCH_CTES, "SELECT " + ", ".join(TEAM_MATCHES
 
 
 def matchday_numbers(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Each team's matches numbered in date order within a season, and newest-first up to the cutoff."""
-    tm = both_sides(staged_for(spark, base_dir, dedupe=False), ())
-    numbered = numbered_team_matches(tm, cfg.cutoff, keep_all=True)
-    return numbered.select("file_id", "line_no", "is_home", *TEAM_SEASON_KEYS,
-                           F.col("matchday").cast("int").alias("matchday"), "recency")
+    """Each team's matches numbered in date order within a season, and newest-first up to the cutoff.
+
+    Team-seasons are split into ranges of the order, so no task holds a whole one.
+    """
+    numbered, _ = numbered_by_ranges(both_sides(staged_for(spark, base_dir), ()), cfg.cutoff)
+    return numbered.select("file_id", "line_no", "is_home", *TEAM_SEASON_KEYS, "matchday", "recency")
 
 
 MATCHDAY_NUMBERS_SQL = with_ctes(TEAM_MATCH_CTES, """
@@ -151,9 +153,7 @@ FROM totals""")
 
 def points_progression(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Cumulative points and goal difference of every team after each of its matches."""
-    numbered = numbered_team_matches(both_sides(staged_for(spark, base_dir, dedupe=False), ()), cfg.cutoff)
-    return progression(numbered).select(*TEAM_SEASON_KEYS, F.col("matchday").cast("int"),
-                                        "match_date", "points", "cum_points", "cum_goal_difference")
+    return progression_by_ranges(both_sides(staged_for(spark, base_dir), ()), cfg.cutoff)
 
 
 POINTS_PROGRESSION_SQL = with_ctes(TEAM_MATCH_CTES, """
@@ -166,9 +166,8 @@ WINDOW w AS (PARTITION BY div, season, team ORDER BY matchday ROWS BETWEEN UNBOU
 
 def leader_by_matchday(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Who led each division-season on points after each number of matches played."""
-    numbered = numbered_team_matches(both_sides(staged_for(spark, base_dir, dedupe=False), ()), cfg.cutoff)
-    return leaders(progression(numbered)).select(
-        "div", "season", F.col("matchday").cast("int"), "leader", "leader_points", "lead")
+    progress = progression_by_ranges(both_sides(staged_for(spark, base_dir), ()), cfg.cutoff)
+    return leaders(progress).select("div", "season", "matchday", "leader", "leader_points", "lead")
 
 
 LEADER_BY_MATCHDAY_SQL = with_ctes(TEAM_MATCH_CTES, """,
