@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
-from leaguecast.functions.outcomes import implied, round3, safe_ratio
+from leaguecast.functions.outcomes import round3, safe_ratio
 from leaguecast.operators.team_matches import (FEATURE_MEASURES, numbered_team_matches,
                                                team_matches)
 
@@ -27,30 +27,23 @@ def form_column(n: int) -> str:
     return f"last_{n}_ppg"
 
 
-def feature_aggregates(cfg: ForecastConfig = DEFAULT, within: Column | None = None) -> list[Column]:
-    """The feature aggregates of one team-season.
+def feature_aggregates(cfg: ForecastConfig = DEFAULT) -> list[Column]:
+    """The feature aggregates of one team-season over the rows given (those up to the cutoff).
 
-    ``within`` marks the rows the features may see (matchday up to the cutoff);
-    None means every row given. Goal difference is a difference of sums and shot
-    accuracy a ratio of sums, so a NULL score drops out of each sum separately.
+    Goal difference is a difference of sums and shot accuracy a ratio of sums,
+    so a NULL score drops out of each sum separately.
     """
-    def w(c: Column) -> Column:
-        return c if within is None else F.when(within, c)
-
     def total(name: str) -> Column:
-        return F.sum(w(F.col(name)))
+        return F.sum(name)
 
     def mean(name: str) -> Column:
-        return round3(F.avg(w(F.col(name))))
+        return round3(F.avg(name))
 
     def venue(is_home: int) -> Column:
-        cond = F.col("is_home") == is_home
-        if within is not None:
-            cond = cond & within
-        return F.sum(F.when(cond, F.col("points")).otherwise(0))
+        return F.sum(F.when(F.col("is_home") == is_home, F.col("points")).otherwise(0))
 
     aggs = [
-        F.count(w(F.lit(1))).alias("matches_played"),
+        F.count(F.lit(1)).alias("matches_played"),
         total("points").alias("current_points"),
         total("goals_scored").alias("goals_scored"),
         total("goals_conceded").alias("goals_conceded"),
@@ -68,9 +61,9 @@ def feature_aggregates(cfg: ForecastConfig = DEFAULT, within: Column | None = No
         venue(0).alias("away_points"),
     ]
     for n in cfg.form_windows:
-        aggs.append(round3(F.avg(w(F.when(F.col("recency") <= n, F.col("points"))))).alias(form_column(n)))
+        aggs.append(round3(F.avg(F.when(F.col("recency") <= n, F.col("points")))).alias(form_column(n)))
     odds = F.col("avg_close_win_odds")
-    aggs.append(round3(F.avg(w(F.when(odds != 0, 1.0 / odds)))).alias("avg_implied_win_prob"))
+    aggs.append(round3(F.avg(F.when(odds != 0, 1.0 / odds))).alias("avg_implied_win_prob"))
     return aggs
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leaguecast.functions.casts import parse_match_date, season_code, season_from_code
 from leaguecast.functions.names import clean_header_name, raw_column_name
+from leaguecast.operators.ordered import ordered_blocks
 from leaguecast.operators.staging import is_blank
 
 # Text shapes the loader's type detection recognises.
@@ -168,14 +169,18 @@ def correction_audit(season_files: DataFrame, match_rows: DataFrame) -> DataFram
 
 
 def out_of_order_lines(match_rows: DataFrame) -> DataFrame:
-    """Per load: dated lines, lines after a line with a later date, and the largest gap back."""
+    """Per load: dated lines, lines after a line with a later date, and the largest gap back.
+
+    The latest earlier date of each line is a running maximum over the load's
+    lines, split by ranges of line numbers, so one very large file is spread over
+    many tasks.
+    """
     dated = (match_rows.select("file_id", "line_no", parse_match_date(F.col("date")).alias("d"))
              .where(F.col("d").isNotNull()).distinct())
-    before = (Window.partitionBy("file_id").orderBy("line_no")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    latest_before = F.max("d").over(before)
-    flagged = dated.select("file_id", F.when(latest_before > F.col("d"),
-                                             F.datediff(latest_before, F.col("d"))).alias("back"))
+    blocks = ordered_blocks(dated, ("file_id",), [F.col("line_no").asc()], maxes=("d",))
+    latest_before = blocks.max_before("d")
+    flagged = blocks.rows.select("file_id", F.when(latest_before > F.col("d"),
+                                                   F.datediff(latest_before, F.col("d"))).alias("back"))
     return flagged.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("dated_lines"),
         F.count("back").alias("late_lines"),

@@ -63,6 +63,12 @@ class Blocks:
         """Max of ``column`` over the group's rows up to and including this one."""
         return F.greatest(F.col(f"_before_max_{column}"), F.max(column).over(self.block_window()))
 
+    def max_before(self, column: str) -> Column:
+        """Max of ``column`` over the group's rows strictly before this one; NULL for the first."""
+        earlier = (Window.partitionBy(*self.keys, "_part").orderBy("_row")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        return F.greatest(F.col(f"_before_max_{column}"), F.max(column).over(earlier))
+
     def last_flagged(self, flag: str) -> Column:
         """Position of the latest row up to this one where ``flag`` is true; NULL if none."""
         local = F.max(F.when(F.col(flag), F.col("_row"))).over(self.block_window())

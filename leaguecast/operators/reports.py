@@ -14,6 +14,7 @@ from leaguecast.config import DIV_SEASON_KEYS, TEAM_SEASON_KEYS
 from leaguecast.functions.casts import season_start_year
 from leaguecast.functions.names import normalise_person
 from leaguecast.functions.outcomes import RESULT_CODES, safe_ratio
+from leaguecast.operators.team_matches import numbered_by_ranges
 
 
 def decided(staged: DataFrame) -> DataFrame:
@@ -52,33 +53,6 @@ def home_advantage(staged: DataFrame) -> DataFrame:
         F.avg(F.when(result == "H", 3).when(result == "D", 1).otherwise(0)).alias("home_points_per_match"))
 
 
-def _run_length(flag: Column) -> Column:
-    """Length of the run of rows with ``flag`` that ends at this row (0 if flag is false)."""
-    so_far = (Window.partitionBy(*TEAM_SEASON_KEYS).orderBy("matchday")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last_break = F.coalesce(F.max(F.when(~flag, F.col("matchday"))).over(so_far), F.lit(0))
-    return F.when(flag, F.col("matchday") - last_break).otherwise(0)
-
-
-def unbeaten_runs(numbered: DataFrame) -> DataFrame:
-    """Longest unbeaten and winless runs per team-season, in matchday order.
-
-    Each row carries the length of the run ending there, from the last break
-    before it, so one sorted pass and one aggregation find the longest runs.
-    """
-    unbeaten = (F.col("win") == 1) | (F.col("draw") == 1)
-    winless = F.col("win") == 0
-    runs = numbered.select(*TEAM_SEASON_KEYS, "matchday",
-                           _run_length(unbeaten).alias("u"), _run_length(winless).alias("w"))
-    best = runs.groupBy(*TEAM_SEASON_KEYS).agg(
-        F.max(F.struct(F.col("u"), (-F.col("matchday")).alias("neg_end"))).alias("bu"),
-        F.max("w").alias("longest_winless"))
-    longest = F.col("bu.u").cast("int")
-    start = F.when(longest > 0, -F.col("bu.neg_end") - longest + 1).cast("int")
-    return best.select(*TEAM_SEASON_KEYS, longest.alias("longest_unbeaten"), start.alias("unbeaten_start"),
-                       F.col("longest_winless").cast("int").alias("longest_winless"))
-
-
 def halftime_turnarounds(tm: DataFrame) -> DataFrame:
     """Points won from behind and dropped from ahead at half time, per team-season."""
     known = tm.where(F.col("ht_goals_scored").isNotNull() & F.col("ht_goals_conceded").isNotNull()
@@ -235,25 +209,6 @@ def schedule_integrity(staged: DataFrame) -> DataFrame:
     return self_play.unionByName(double_booked).unionByName(repeat).unionByName(too_many).distinct()
 
 
-def current_form_table(numbered: DataFrame, last: int = 6) -> DataFrame:
-    """Points and results of each team's ``last`` latest matches, ranked within division.
-
-    Grouping keeps the season key, so it reuses the numbering window's
-    partitioning; the collected list holds at most ``last`` entries per team.
-    """
-    played = F.count(F.lit(1)).over(Window.partitionBy(*TEAM_SEASON_KEYS))
-    recent = numbered.withColumn("played", played).where(F.col("played") - F.col("matchday") < last)
-    letter = (F.when(F.col("win") == 1, "W").when(F.col("draw") == 1, "D")
-              .when(F.col("loss") == 1, "L").otherwise("?"))
-    form = recent.groupBy(*TEAM_SEASON_KEYS).agg(
-        F.sum("points").cast("long").alias("form_points"),
-        F.array_sort(F.collect_list(F.struct(F.col("matchday"), letter.alias("letter")))).alias("seq"))
-    form = form.select("div", "team", "form_points",
-                       F.array_join(F.transform("seq", lambda x: x["letter"]), "").alias("form_string"))
-    order = Window.partitionBy("div").orderBy(F.desc("form_points"), F.asc_nulls_last("team"))
-    return form.withColumn("form_position", F.row_number().over(order))
-
-
 def referee_home_bias(staged: DataFrame) -> DataFrame:
     """Home win share and cards per referee against the division's own average.
 
@@ -281,14 +236,13 @@ def rolling_venue_form(numbered: DataFrame, last: int = 5) -> DataFrame:
                            F.avg("points").over(venue).alias("venue_ppg"))
 
 
-def unbeaten_runs_by_ranges(tm: DataFrame, cutoff: int) -> DataFrame:
-    """As ``unbeaten_runs`` on deduplicated rows, with team-seasons split by ranges.
+def unbeaten_runs(tm: DataFrame, cutoff: int) -> DataFrame:
+    """Longest unbeaten and winless runs per team-season, in matchday order.
 
-    A run ends at the latest earlier row that breaks it; its length is the
+    ``tm`` holds each line once; team-seasons are split by ranges of the order. A run ends at the latest earlier row that breaks it; its length is the
     distance back to that row, found from block prefixes, then the longest run
     per team-season is a grouped aggregate.
     """
-    from leaguecast.operators.team_matches import numbered_by_ranges
     flagged = tm.withColumns({"_breaks_unbeaten": ~((F.col("win") == 1) | (F.col("draw") == 1)),
                               "_breaks_winless": F.col("win") != 0})
     rows, blocks = numbered_by_ranges(flagged, cutoff, flags=("_breaks_unbeaten", "_breaks_winless"))
@@ -306,8 +260,12 @@ def unbeaten_runs_by_ranges(tm: DataFrame, cutoff: int) -> DataFrame:
                        F.col("longest_winless").cast("int").alias("longest_winless"))
 
 
-def current_form_from_numbered(numbered: DataFrame, last: int = 6) -> DataFrame:
-    """As ``current_form_table`` on rows that already carry ``team_rows``."""
+def current_form_table(numbered: DataFrame, last: int = 6) -> DataFrame:
+    """Points and results of each team's ``last`` latest matches, ranked within division.
+
+    ``numbered`` carries matchday and ``team_rows`` (see ``numbered_by_ranges``);
+    the collected list holds at most ``last`` entries per team.
+    """
     recent = numbered.where(F.col("team_rows") - F.col("matchday") < last)
     letter = (F.when(F.col("win") == 1, "W").when(F.col("draw") == 1, "D")
               .when(F.col("loss") == 1, "L").otherwise("?"))

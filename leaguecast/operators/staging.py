@@ -74,13 +74,6 @@ def latest_loads(season_files: DataFrame) -> DataFrame:
                     season_from_code(code).alias("file_season")))
 
 
-def file_seasons(season_files: DataFrame) -> DataFrame:
-    """Season code and season label of every load, read from its file name."""
-    code = season_code(F.col("file_name"))
-    return season_files.select("file_id", "file_name", code.alias("season_code"),
-                               season_from_code(code).alias("file_season"))
-
-
 def current_rows(match_rows: DataFrame, season_files: DataFrame, raw_columns=None) -> DataFrame:
     """Rows of the current loads, with ``file_season``, the season of their file name.
 

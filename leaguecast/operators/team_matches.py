@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
 from leaguecast.functions.outcomes import match_points, outcome_flags
+from leaguecast.operators.ordered import Blocks, ordered_blocks
 
 # Per-side measures: name -> (staged column for the home side, for the away side).
 SIDE_MEASURES = {
@@ -131,14 +132,13 @@ def numbered_team_matches(tm: DataFrame, cutoff: int, keep_all: bool = True, ded
 
 
 def numbered_by_ranges(tm: DataFrame, cutoff: int, sums: tuple[str, ...] = (),
-                       flags: tuple[str, ...] = ()) -> tuple[DataFrame, "Blocks"]:
+                       flags: tuple[str, ...] = ()) -> tuple[DataFrame, Blocks]:
     """Matchday and recency of every row, without any task holding a whole team-season.
 
     ``tm`` must hold each line once. Rows are split into ranges of (team-season,
     matchday order); see ``ordered.ordered_blocks``. Returns the numbered rows and
     the blocks, for running sums of ``sums`` and latest positions of ``flags``.
     """
-    from leaguecast.operators.ordered import ordered_blocks
     blocks = ordered_blocks(tm, TEAM_SEASON_KEYS, matchday_order(), sums=sums, flags=flags)
     matchday = blocks.position().cast("int")
     counted = F.least(blocks.group_rows(), F.lit(cutoff))

@@ -51,7 +51,7 @@ FROM staged WHERE result IN ('H', 'D', 'A') GROUP BY div, season""")
 
 def unbeaten_runs(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Longest runs without defeat and without a win per team and season."""
-    return reports.unbeaten_runs_by_ranges(team_matches(staged_for(spark, base_dir), ()), cfg.cutoff)
+    return reports.unbeaten_runs(team_matches(staged_for(spark, base_dir), ()), cfg.cutoff)
 
 
 UNBEATEN_RUNS_SQL = with_ctes(TEAM_MATCH_CTES, """,
@@ -277,7 +277,7 @@ def current_form_table(spark: SparkSession, base_dir: str, cfg: ForecastConfig =
     """Form table of the season in progress: points from each team's six latest matches."""
     staged = staged_for(spark, base_dir).where(F.col("season") == cfg.prediction_season)
     numbered, _ = numbered_by_ranges(team_matches(staged, ()), cfg.cutoff)
-    return reports.current_form_from_numbered(numbered, last)
+    return reports.current_form_table(numbered, last)
 
 
 CURRENT_FORM_TABLE_SQL = with_ctes(TEAM_MATCH_CTES, """,

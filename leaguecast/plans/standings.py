@@ -9,7 +9,7 @@ from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
 from leaguecast.operators import features as feat
 from leaguecast.operators.staging import staged_matches as stage
 from leaguecast.operators.standings import (leader_by_matchday as leaders, league_table,
-                                            points_progression_by_ranges as progression_by_ranges,
+                                            points_progression as progression_by_ranges,
                                             with_table_position)
 from leaguecast.operators.team_matches import (FEATURE_MEASURES, TEAM_MATCH_MEASURES, numbered_by_ranges,
                                                numbered_team_matches, staged_columns_for,

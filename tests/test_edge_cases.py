@@ -216,3 +216,14 @@ def test_loader_helpers_clean_names_and_add_a_season(spark):
     clean = sanitize_columns(df)
     assert clean.columns == ["as_", "file"]
     assert ensure_season(clean, "file").first()["season"] == "2015/16"
+
+
+def test_presentation_helpers(spark):
+    from leaguecast.models.metrics import preview, split_sizes
+    from leaguecast.operators.standings import order_standings
+    df = spark.createDataFrame([("2024/25", "B", 10, "train"), ("2023/24", "A", 5, "test"), ("2024/25", "A", 12, "train")],
+                               "season string, team string, current_points long, split string")
+    assert [(r["season"], r["team"]) for r in order_standings(df).collect()] == [
+        ("2023/24", "A"), ("2024/25", "A"), ("2024/25", "B")]
+    assert {r["split"]: r["rows"] for r in split_sizes(df).collect()} == {"train": 2, "test": 1}
+    assert [r["team"] for r in preview(df, ("team", "season"), 2).collect()] == ["A", "A"]
