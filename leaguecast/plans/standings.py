@@ -12,8 +12,7 @@ from leaguecast.operators.standings import (leader_by_matchday as leaders, leagu
                                             points_progression as progression_by_ranges,
                                             with_table_position)
 from leaguecast.operators.team_matches import (FEATURE_MEASURES, TEAM_MATCH_MEASURES, numbered_by_ranges,
-                                               numbered_team_matches, staged_columns_for,
-                                               team_matches as both_sides)
+                                               staged_columns_for, team_matches as both_sides)
 from leaguecast.plans.reference_sql import FEATURE_CTES, STAGED_CTES, TEAM_MATCH_CTES, round3, with_ctes
 from leaguecast.sources.tables import read_raw
 
@@ -193,9 +192,8 @@ FROM ranked GROUP BY div, season, matchday""")
 
 def features_at_every_cutoff(spark: SparkSession, base_dir: str, max_cutoff: int = 38) -> DataFrame:
     """Team-season features at every cutoff from 1 to 38 matches, for backtests at other cutoffs."""
-    tm = both_sides(staged_for(spark, base_dir, ("avg_close_win_odds",), dedupe=False), ("avg_close_win_odds",))
-    numbered = numbered_team_matches(tm, max_cutoff)
-    return feat.features_at_every_cutoff(numbered, max_cutoff)
+    tm = both_sides(staged_for(spark, base_dir, ("avg_close_win_odds",)), ("avg_close_win_odds",))
+    return feat.features_at_every_cutoff(tm, max_cutoff)
 
 
 FEATURES_AT_EVERY_CUTOFF_SQL = with_ctes(TEAM_MATCH_CTES, f""",

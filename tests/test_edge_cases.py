@@ -4,7 +4,6 @@ import datetime
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from leaguecast.config import ForecastConfig
