@@ -14,6 +14,7 @@ from leaguecast.config import DIV_SEASON_KEYS, TEAM_SEASON_KEYS
 from leaguecast.functions.casts import season_start_year
 from leaguecast.functions.names import normalise_person
 from leaguecast.functions.outcomes import RESULT_CODES, safe_ratio
+from leaguecast.operators.ordered import ordered_blocks
 from leaguecast.operators.team_matches import numbered_by_ranges
 
 
@@ -227,13 +228,26 @@ def referee_home_bias(staged: DataFrame) -> DataFrame:
         "avg_home_yellow", "avg_away_yellow")
 
 
-def rolling_venue_form(numbered: DataFrame, last: int = 5) -> DataFrame:
-    """Points per match over each team's last ``last`` matches at the same venue, after every match."""
-    venue = (Window.partitionBy(*TEAM_SEASON_KEYS, "is_home").orderBy("matchday")
-             .rowsBetween(-(last - 1), Window.currentRow))
-    return numbered.select(*TEAM_SEASON_KEYS, F.col("matchday").cast("int").alias("matchday"), "is_home",
-                           "points", F.count(F.lit(1)).over(venue).alias("venue_matches"),
-                           F.avg("points").over(venue).alias("venue_ppg"))
+def rolling_venue_form(tm: DataFrame, cutoff: int, last: int = 5) -> DataFrame:
+    """Points per match over each team's last ``last`` matches at the same venue, after every match.
+
+    ``tm`` holds each line once. Matchdays come from team-season range blocks and
+    running venue points from (team-season, venue) range blocks, so no task holds
+    a whole group; the total ``last`` venue matches back comes from an equi-join.
+    """
+    numbered, _ = numbered_by_ranges(tm, cutoff)
+    numbered = numbered.select(*TEAM_SEASON_KEYS, "is_home", "matchday", "points")
+    venue = ordered_blocks(numbered, (*TEAM_SEASON_KEYS, "is_home"), [F.col("matchday").asc()], sums=("points",))
+    running = venue.rows.select(*TEAM_SEASON_KEYS, *venue.keys, "is_home", "matchday", "points",
+                                venue.position().alias("venue_position"),
+                                venue.running_sum("points").alias("venue_points"))
+    earlier = running.select(*venue.keys, (F.col("venue_position") + last).alias("venue_position"),
+                             F.col("venue_points").alias("venue_points_before"))
+    joined = running.join(earlier, [*venue.keys, "venue_position"], "left")
+    counted = F.least(F.col("venue_position"), F.lit(last))
+    ppg = (F.col("venue_points") - F.coalesce(F.col("venue_points_before"), F.lit(0))) / counted
+    return joined.select(*TEAM_SEASON_KEYS, F.col("matchday").cast("int").alias("matchday"), "is_home",
+                         "points", counted.cast("long").alias("venue_matches"), ppg.alias("venue_ppg"))
 
 
 def unbeaten_runs(tm: DataFrame, cutoff: int) -> DataFrame:

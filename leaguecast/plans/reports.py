@@ -9,7 +9,7 @@ from leaguecast.config import DEFAULT, ForecastConfig
 from leaguecast.operators import features as feat
 from leaguecast.operators import reports
 from leaguecast.operators.staging import staged_matches
-from leaguecast.operators.team_matches import numbered_by_ranges, numbered_team_matches, team_matches
+from leaguecast.operators.team_matches import numbered_by_ranges, team_matches
 from leaguecast.plans.reference_sql import FEATURE_CTES, STAGED_CTES, TEAM_MATCH_CTES, with_ctes
 from leaguecast.plans.standings import load_staged, staged_for
 from leaguecast.sources.tables import read_raw
@@ -320,8 +320,7 @@ FROM per_ref r JOIN per_div d USING (div)""")
 
 def rolling_venue_form(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Each team's points per match over its last five home, or away, matches after every match."""
-    numbered = numbered_team_matches(team_matches(staged_for(spark, base_dir, dedupe=False), ()), cfg.cutoff)
-    return reports.rolling_venue_form(numbered)
+    return reports.rolling_venue_form(team_matches(staged_for(spark, base_dir), ()), cfg.cutoff)
 
 
 ROLLING_VENUE_FORM_SQL = with_ctes(TEAM_MATCH_CTES, """
