@@ -150,10 +150,16 @@ def split_quarantine(current: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def correction_audit(season_files: DataFrame, match_rows: DataFrame) -> DataFrame:
     """Audited values that changed between consecutive loads of the same file."""
-    order = Window.partitionBy("file_name").orderBy("loaded_at", "file_id")
-    pairs = (season_files.select("file_name", "file_id", F.lag("file_id").over(order).alias("old_file_id"))
-             .where(F.col("old_file_id").isNotNull())
-             .withColumnRenamed("file_id", "new_file_id"))
+    # Loads of a file name numbered in load order by range blocks, then each
+    # paired with the one before it by an equi-join, so no task holds every load
+    # of one file name.
+    blocks = ordered_blocks(season_files.select("file_name", "file_id", "loaded_at"), ("file_name",),
+                            [F.col("loaded_at").asc(), F.col("file_id").asc()])
+    numbered = blocks.rows.select("file_name", "file_id", blocks.position().alias("load_no"))
+    before = numbered.select("file_name", F.col("file_id").alias("old_file_id"),
+                             (F.col("load_no") + 1).alias("load_no"))
+    pairs = (numbered.join(before, ["file_name", "load_no"])
+             .select("file_name", F.col("file_id").alias("new_file_id"), "old_file_id"))
     match = ("home_team", "away_team", "date")
     first_line = (match_rows.where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
                                    & F.col("date").isNotNull())

@@ -120,3 +120,10 @@ def ordered_blocks(df: DataFrame, group: Sequence[str], order: Sequence[Column],
         *[F.max(f"_bmax_{m}").over(earlier).alias(f"_before_max_{m}") for m in maxes],
         *[F.max(f"_blast_{f}").over(earlier).alias(f"_before_last_{f}") for f in flags])
     return Blocks(tagged.join(prefixes, [*keys, "_part"]), keys)
+
+
+def with_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``: 1, 2, ... within each group in ``order`` (a total order), by range blocks."""
+    blocks = ordered_blocks(df, group, order)
+    ranked = blocks.rows.withColumn(name, blocks.position().cast("int"))
+    return ranked.drop(*[c for c in ranked.columns if c.startswith("_")])

@@ -14,7 +14,7 @@ from leaguecast.config import DIV_SEASON_KEYS, TEAM_SEASON_KEYS
 from leaguecast.functions.casts import season_start_year
 from leaguecast.functions.names import normalise_person
 from leaguecast.functions.outcomes import RESULT_CODES, safe_ratio
-from leaguecast.operators.ordered import ordered_blocks
+from leaguecast.operators.ordered import ordered_blocks, with_rank
 from leaguecast.operators.team_matches import numbered_by_ranges
 
 
@@ -288,5 +288,4 @@ def current_form_table(numbered: DataFrame, last: int = 6) -> DataFrame:
         F.array_sort(F.collect_list(F.struct(F.col("matchday"), letter.alias("letter")))).alias("seq"))
     form = form.select("div", "team", "form_points",
                        F.array_join(F.transform("seq", lambda x: x["letter"]), "").alias("form_string"))
-    order = Window.partitionBy("div").orderBy(F.desc("form_points"), F.asc_nulls_last("team"))
-    return form.withColumn("form_position", F.row_number().over(order))
+    return with_rank(form, ("div",), [F.desc("form_points"), F.asc_nulls_last("team")], "form_position")

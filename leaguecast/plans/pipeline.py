@@ -6,19 +6,15 @@ from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
 from leaguecast.operators import features as feat
 from leaguecast.operators.staging import staged_matches
 from leaguecast.operators.team_matches import FEATURE_MEASURES, staged_columns_for
 from leaguecast.plans.modelling import FORECAST_TABLE, build_linear_forecast
+from leaguecast.plans.standings import FEATURES_TABLE, SPINE_TABLE, STAGED_VIEW
 from leaguecast.sources.sinks import publish_table, publish_view, read_published
 from leaguecast.sources.tables import read_raw
-
-STAGED_VIEW = "staged_matches"
-FEATURES_TABLE = "team_season_features"
-SPINE_TABLE = "training_spine"
 SPINE_SUMMARY_COLUMNS = ("div", "season", "team", "is_prediction_row", "matches_played",
                          "current_points", "final_points")
 

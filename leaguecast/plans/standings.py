@@ -14,6 +14,7 @@ from leaguecast.operators.standings import (leader_by_matchday as leaders, leagu
 from leaguecast.operators.team_matches import (FEATURE_MEASURES, TEAM_MATCH_MEASURES, numbered_by_ranges,
                                                staged_columns_for, team_matches as both_sides)
 from leaguecast.plans.reference_sql import FEATURE_CTES, STAGED_CTES, TEAM_MATCH_CTES, round3, with_ctes
+from leaguecast.sources.sinks import publish_table, publish_view, read_published
 from leaguecast.sources.tables import read_raw
 
 
@@ -39,8 +40,18 @@ STAGED_MATCHES_COLUMNS = ("file_id", "line_no", "div", "season", "match_date", "
                           "avg_close_home_odds", "avg_close_away_odds")
 
 
+STAGED_VIEW = "staged_matches"
+FEATURES_TABLE = "team_season_features"
+SPINE_TABLE = "training_spine"
+
+
 def staged_matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed, renamed match rows of the current loads: the layer later jobs read."""
+    """Typed, renamed match rows of the current loads: the layer later jobs read.
+
+    The full staged layer is published as a view for SQL and later jobs; a
+    strict count column holding other text than an integer fails the job.
+    """
+    publish_view(load_staged(spark, base_dir), STAGED_VIEW)
     return load_staged(spark, base_dir, STAGED_MATCHES_COLUMNS).select(*STAGED_MATCHES_COLUMNS)
 
 
@@ -74,9 +85,10 @@ SELECT file_id, line_no, is_home, div, season, team, matchday, recency FROM numb
 
 
 def team_season_features(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Standings and rates of every team-season over its first ``cutoff`` matches."""
+    """Standings and rates of every team-season over its first ``cutoff`` matches, written as a table."""
     features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES), cfg)
-    return features.select(*TEAM_SEASON_KEYS, *feat.feature_columns(cfg))
+    publish_table(features.select(*TEAM_SEASON_KEYS, *feat.feature_columns(cfg)), FEATURES_TABLE)
+    return read_published(spark, FEATURES_TABLE)
 
 
 TEAM_SEASON_FEATURES_SQL = with_ctes(FEATURE_CTES, """
@@ -106,8 +118,9 @@ def spine_frame(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAUL
 
 
 def training_spine(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Eligible team-seasons with features, the forecast flag and season labels."""
-    return spine_frame(spark, base_dir, cfg).select(*TRAINING_SPINE_COLUMNS)
+    """Eligible team-seasons with features, the forecast flag and season labels, written as a table."""
+    publish_table(spine_frame(spark, base_dir, cfg), SPINE_TABLE)
+    return read_published(spark, SPINE_TABLE).select(*TRAINING_SPINE_COLUMNS)
 
 
 TRAINING_SPINE_SQL = with_ctes(FEATURE_CTES, "SELECT " + ", ".join(TRAINING_SPINE_COLUMNS) + " FROM spine")
