@@ -22,9 +22,10 @@ SPINE_SUMMARY_COLUMNS = ("div", "season", "team", "is_prediction_row", "matches_
 def rebuild_layers(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Publish the staged view, then write the feature table and the spine; returns the spine.
 
-    Features and labels are computed once, persisted while both tables are
-    written from them; the published view is the full staged layer. Each write publishes a new version that replaces the
-    previous one for readers; unchanged input gives identical tables.
+    Features and labels are computed once and persisted while both tables are
+    written from them; the published view is the full staged layer. Each write
+    publishes a new version that replaces the previous one for readers;
+    unchanged input gives identical tables.
     """
     raw = read_raw(spark, base_dir)
     staged = publish_view(staged_matches(raw.match_rows, raw.season_files), STAGED_VIEW)
