@@ -9,8 +9,9 @@ over at most one row per task) give every row its position and the totals of
 all earlier rows, without any task holding a whole group.
 
 The tagged rows are checkpointed once, so every reader of a block sees the
-same rows even though range bounds come from a sample. Group keys may be NULL. They are carried as explicit text and NULL-flag columns,
-so the block join and the window inside each block share one partitioning.
+same rows even though range bounds come from a sample. Group keys may be NULL;
+they are carried as explicit text and NULL-flag columns, so the block join and
+the window inside each block share one partitioning.
 """
 
 from __future__ import annotations
