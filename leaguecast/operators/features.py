@@ -203,7 +203,7 @@ def features_at_every_cutoff(tm: DataFrame, max_cutoff: int = 38, form_window: i
     prepared = tm.withColumns({"_implied": F.when(odds != 0, 1.0 / odds),
                                "_implied_n": F.when(odds != 0, F.lit(1)).otherwise(F.lit(0))})
     sums = ("points", "goals_scored", "goals_conceded", "_implied", "_implied_n")
-    rows, blocks = numbered_by_ranges(prepared, max_cutoff, sums=sums)
+    rows, blocks = numbered_by_ranges(prepared, max_cutoff, sums=sums, keep=())
     keys = blocks.keys
     running = rows.select(
         *TEAM_SEASON_KEYS, *keys, "matchday", "team_rows",

@@ -235,7 +235,7 @@ def rolling_venue_form(tm: DataFrame, cutoff: int, last: int = 5) -> DataFrame:
     running venue points from (team-season, venue) range blocks, so no task holds
     a whole group; the total ``last`` venue matches back comes from an equi-join.
     """
-    numbered, _ = numbered_by_ranges(tm, cutoff)
+    numbered, _ = numbered_by_ranges(tm, cutoff, keep=("points",))
     numbered = numbered.select(*TEAM_SEASON_KEYS, "is_home", "matchday", "points")
     venue = ordered_blocks(numbered, (*TEAM_SEASON_KEYS, "is_home"), [F.col("matchday").asc()], sums=("points",))
     running = venue.rows.select(*TEAM_SEASON_KEYS, *venue.keys, "is_home", "matchday", "points",
@@ -260,7 +260,7 @@ def unbeaten_runs(tm: DataFrame, cutoff: int) -> DataFrame:
     """
     flagged = tm.withColumns({"_breaks_unbeaten": ~((F.col("win") == 1) | (F.col("draw") == 1)),
                               "_breaks_winless": F.col("win") != 0})
-    rows, blocks = numbered_by_ranges(flagged, cutoff, flags=("_breaks_unbeaten", "_breaks_winless"))
+    rows, blocks = numbered_by_ranges(flagged, cutoff, flags=("_breaks_unbeaten", "_breaks_winless"), keep=())
     md = F.col("matchday")
     u = F.when(~F.col("_breaks_unbeaten"), md - F.coalesce(blocks.last_flagged("_breaks_unbeaten"), F.lit(0)))
     w = F.when(~F.col("_breaks_winless"), md - F.coalesce(blocks.last_flagged("_breaks_winless"), F.lit(0)))

@@ -131,14 +131,22 @@ def numbered_team_matches(tm: DataFrame, cutoff: int, keep_all: bool = True, ded
     return with_recency(numbered, cutoff)
 
 
+ORDER_COLUMNS = ("match_date", "is_home", "opponent", "file_id", "line_no")
+
+
 def numbered_by_ranges(tm: DataFrame, cutoff: int, sums: tuple[str, ...] = (),
-                       flags: tuple[str, ...] = ()) -> tuple[DataFrame, Blocks]:
+                       flags: tuple[str, ...] = (), keep: tuple[str, ...] | None = None
+                       ) -> tuple[DataFrame, Blocks]:
     """Matchday and recency of every row, without any task holding a whole team-season.
 
     ``tm`` must hold each line once. Rows are split into ranges of (team-season,
     matchday order); see ``ordered.ordered_blocks``. Returns the numbered rows and
     the blocks, for running sums of ``sums`` and latest positions of ``flags``.
+    ``keep`` names the other columns to carry; the blocks are written to the
+    checkpoint folder, so carrying only what is needed keeps that write small.
     """
+    if keep is not None:
+        tm = tm.select(*dict.fromkeys([*TEAM_SEASON_KEYS, *ORDER_COLUMNS, *keep, *sums, *flags]))
     blocks = ordered_blocks(tm, TEAM_SEASON_KEYS, matchday_order(), sums=sums, flags=flags)
     matchday = blocks.position().cast("int")
     counted = F.least(blocks.group_rows(), F.lit(cutoff))

@@ -276,7 +276,8 @@ def current_form_table(spark: SparkSession, base_dir: str, cfg: ForecastConfig =
                        last: int = 6) -> DataFrame:
     """Form table of the season in progress: points from each team's six latest matches."""
     staged = staged_for(spark, base_dir).where(F.col("season") == cfg.prediction_season)
-    numbered, _ = numbered_by_ranges(team_matches(staged, ()), cfg.cutoff)
+    numbered, _ = numbered_by_ranges(team_matches(staged, ()), cfg.cutoff,
+                                     keep=("win", "draw", "loss", "points"))
     return reports.current_form_table(numbered, last)
 
 

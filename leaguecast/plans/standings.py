@@ -76,7 +76,7 @@ def matchday_numbers(spark: SparkSession, base_dir: str, cfg: ForecastConfig = D
 
     Team-seasons are split into ranges of the order, so no task holds a whole one.
     """
-    numbered, _ = numbered_by_ranges(both_sides(staged_for(spark, base_dir), ()), cfg.cutoff)
+    numbered, _ = numbered_by_ranges(both_sides(staged_for(spark, base_dir), ()), cfg.cutoff, keep=())
     return numbered.select("file_id", "line_no", "is_home", *TEAM_SEASON_KEYS, "matchday", "recency")
 
 
