@@ -50,6 +50,7 @@ def test_season_from_file_name(spark):
     assert got == ["2015/16", "1993/94", None]
 
 
+# The match rows passed to _league in these tests are made up.
 def _league(spark, csv_text, cfg=None):
     rows = raw_rows.from_csv_text(csv_text, file_id=1)
     files = raw_rows.season_files(spark, [{"file_id": 1, "file_name": "tst1_2425.csv"}])

@@ -57,3 +57,28 @@ def test_refresh_equals_a_full_build_and_is_idempotent(spark):
     full = spark_rows(pipeline.build_feature_tables(spark, base))
     assert_same_rows(before, full)
     assert_same_rows(after, full)
+
+
+def test_rebuilding_layers_twice_gives_identical_tables(spark):
+    from leaguecast.sources.sinks import read_published
+    base = scale_dir("sf0.001")
+    first = spark_rows(pipeline.build_feature_tables(spark, base))
+    features_first = spark_rows(read_published(spark, pipeline.FEATURES_TABLE))
+    second = spark_rows(pipeline.build_feature_tables(spark, base))
+    features_second = spark_rows(read_published(spark, pipeline.FEATURES_TABLE))
+    assert_same_rows(first, second)
+    assert_same_rows(features_first, features_second)
+    assert spark.table(pipeline.STAGED_VIEW).count() > 0
+
+
+def test_a_refit_under_the_same_name_replaces_the_model(spark):
+    from leaguecast.models import linear
+    from leaguecast.models.store import load_model, save_model
+    from leaguecast.operators.features import LINEAR_INPUTS, training_rows
+    from leaguecast.plans import modelling
+    train = training_rows(modelling.design(spark, scale_dir("sf0.001")))
+    name = f"test_replace_{os.urandom(4).hex()}"
+    save_model(spark, linear.fit_linear(train, LINEAR_INPUTS[:3]), name)
+    save_model(spark, linear.fit_linear(train, LINEAR_INPUTS), name)
+    loaded = load_model(spark, name)
+    assert loaded.stages[-2].getInputCols() == [f"{c}__filled" for c in linear.usable_inputs(train, LINEAR_INPUTS)]
