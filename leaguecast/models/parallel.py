@@ -11,11 +11,16 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
 
-def run_concurrently(*tasks: Callable[[], Any], max_workers: int = 4) -> list[Any]:
-    """Run each zero-argument task in its own thread; results in task order."""
+def run_concurrently(spark: SparkSession, *tasks: Callable[[], Any], max_workers: int = 4) -> list[Any]:
+    """Run each zero-argument task in its own thread; results in task order.
+
+    Threads inherit the session's job properties and tags.
+    """
+    wrap = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
-        futures = [pool.submit(inheritable_thread_target(task)) for task in tasks]
+        futures = [pool.submit(wrap(task)) for task in tasks]
         return [f.result() for f in futures]

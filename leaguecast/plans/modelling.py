@@ -238,6 +238,7 @@ def boosted_forecast(spark: SparkSession, base_dir: str, cfg: ForecastConfig = D
     dm = design(spark, base_dir, cfg)
     train = boosted_training(dm).persist(StorageLevel.MEMORY_AND_DISK)
     model, linear_result = run_concurrently(
+        spark,
         lambda: gbt.fit_boosted(train, TREE_INPUTS, cfg=cfg),
         lambda: build_linear_forecast(dm, cfg, store=False))
     current = prediction_rows(filled_design(dm)).withColumn("avg_implied_win_prob", F.col("filled_win_prob"))
@@ -262,6 +263,7 @@ def forecast_evaluation(spark: SparkSession, base_dir: str, cfg: ForecastConfig
     b_split = boosted_all.join(split.select(*TEAM_SEASON_KEYS, "split"), list(TEAM_SEASON_KEYS))
     b_train, b_test = b_split.where(F.col("split") == "train"), b_split.where(F.col("split") == "test")
     lin_all, lin_part, tree_all, tree_part = run_concurrently(
+        spark,
         lambda: linear.fit_linear(train_all, LINEAR_INPUTS),
         lambda: linear.fit_linear(part_train, LINEAR_INPUTS),
         lambda: gbt.fit_boosted(boosted_all, TREE_INPUTS, cfg=cfg),
