@@ -28,8 +28,8 @@ def staged_for(spark: SparkSession, base_dir: str, measures: tuple[str, ...] = (
                carry: tuple[str, ...] = (), dedupe: bool = True) -> DataFrame:
     """Staged matches with the columns team_matches needs for ``measures``.
 
-    ``dedupe=False`` leaves copies of a line for jobs that number matches, which
-    drop them in their team-season shuffle.
+    ``dedupe=False`` leaves copies of a line, for callers that drop them inside
+    a team-season shuffle they need anyway (``team_matches.by_team_season``).
     """
     return load_staged(spark, base_dir, staged_columns_for(measures, carry), dedupe)
 

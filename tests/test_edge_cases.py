@@ -16,7 +16,7 @@ from leaguecast.models.splits import auto_split, holdout_split
 from leaguecast.operators import features as feat
 from leaguecast.operators.loads import sanitize_headers
 from leaguecast.operators.staging import staged_matches
-from leaguecast.operators.team_matches import numbered_team_matches, team_matches
+from leaguecast.operators.team_matches import numbered_by_ranges, numbered_team_matches, team_matches
 from tests import raw_rows
 
 
@@ -78,9 +78,12 @@ Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR
 """)
     tm = team_matches(staged, ())
     for parts in (1, 3):
-        numbered = numbered_team_matches(tm.repartition(parts), 31)
-        order = [(r["opponent"], r["matchday"]) for r in numbered.where(F.col("team") == "A").orderBy("matchday").collect()]
-        assert order == [("D", 1), ("E", 2), ("B", 3), ("C", 4)]
+        by_window = numbered_team_matches(tm.repartition(parts), 31)
+        by_ranges, _ = numbered_by_ranges(tm.repartition(parts), 31)
+        for numbered in (by_window, by_ranges):
+            order = [(r["opponent"], r["matchday"])
+                     for r in numbered.where(F.col("team") == "A").orderBy("matchday").collect()]
+            assert order == [("D", 1), ("E", 2), ("B", 3), ("C", 4)]
 
 
 def test_implied_probability_skips_zero_and_null_odds(spark):
