@@ -24,8 +24,9 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def _manifest_path(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/manifest"
+def _manifest_path(spark: SparkSession, name: str, kind: str) -> str:
+    """Manifest of one table or model: reading it touches only that name's versions."""
+    return f"{work_dir(spark)}/manifests/{kind}/{name}"
 
 
 def new_version() -> str:
@@ -37,7 +38,7 @@ def register_version(spark: SparkSession, name: str, kind: str, path: str, versi
     """Record a committed version of a table or model in the manifest."""
     row = spark.createDataFrame([(name, kind, version, path)],
                                 "name string, kind string, version string, path string")
-    row.coalesce(1).write.mode("append").parquet(_manifest_path(spark))
+    row.coalesce(1).write.mode("append").parquet(_manifest_path(spark, name, kind))
 
 
 def publish_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> str:
@@ -56,11 +57,10 @@ def publish_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ())
 def latest_version_path(spark: SparkSession, name: str, kind: str = "table") -> str | None:
     """Folder of the newest committed version of ``name``, or None if never published."""
     try:
-        manifest = spark.read.parquet(_manifest_path(spark))
+        manifest = spark.read.parquet(_manifest_path(spark, name, kind))
     except AnalysisException:
         return None
-    rows = (manifest.where((F.col("name") == name) & (F.col("kind") == kind))
-            .orderBy(F.desc("version")).select("path").limit(1).collect())
+    rows = manifest.orderBy(F.desc("version")).select("path").limit(1).collect()
     return rows[0]["path"] if rows else None
 
 
