@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguecast.llm import decontamination, exact_dedup, simhash, source_mixing, toxicity
+from leaguecast.llm import (
+    conversations,
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_templates,
+    page_text,
+    repeated_passages as passages,
+    simhash,
+    source_mixing,
+    toxicity,
+)
 from leaguecast.sources.tables import read_table
 
 
@@ -55,3 +66,32 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     return toxicity.score(docs, toxicity_model(spark, docs, base_dir)).select(
         "doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document once passages that stand earlier in the corpus are cut."""
+    return passages.remove_repeats(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of them is held out of training."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = in_fold("doc_id", 3, 1)
+    return language_id.classify(docs, language_id.train(docs, ~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def boilerplate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boilerplate lines that every document loses."""
+    return line_templates.drop_boilerplate(read_table(spark, base_dir, "documents"))
+
+
+def training_chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversation that is not the beginning of a longer one, in chat markup."""
+    return conversations.render(read_table(spark, base_dir, "conversations"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.main_text(read_table(spark, base_dir, "pages"), page_text.train())
