@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguecast.llm.page_blocks import Block, page_blocks
+from leaguecast.llm.page_blocks import INLINE, Block, page_blocks
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 32, 8, 16
 FEATURES = PATH_SIZE + WORD_SIZE + 5
-TRAINING_PAGES, EPOCHS, BATCH_PAGES = 600, 14, 50
+TRAINING_PAGES, EPOCHS, BATCH_PAGES = 800, 16, 50
 SEED = 42
 
 #: Containers around article text, and around everything else: tag, then class words to choose from.
@@ -45,6 +45,9 @@ OTHER_LAYOUTS = [
 ]
 
 
+_UNTOLD = {"<html>", "<body>", *(f"<{tag}>" for tag in INLINE)}
+
+
 @lru_cache(maxsize=100_000)
 def _sign_vector(token: str, size: int) -> np.ndarray:
     """A fixed random vector of plus and minus ones for a token."""
@@ -54,8 +57,8 @@ def _sign_vector(token: str, size: int) -> np.ndarray:
 
 @lru_cache(maxsize=20_000)
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    # Containers of the whole page say nothing about a block.
-    told = [p for p in path if p not in ("<html>", "<body>")]
+    # The page's own containers and tags within a line say nothing about a block.
+    told = [p for p in path if p not in _UNTOLD]
     return sum((_sign_vector(p, PATH_SIZE) for p in told), np.zeros(PATH_SIZE, np.float32)) / max(len(told), 1) ** 0.5
 
 
@@ -63,19 +66,15 @@ def describe(blocks: list[Block]) -> np.ndarray:
     """One feature row per block."""
     rows = np.zeros((len(blocks), FEATURES), np.float32)
     for row, block in zip(rows, blocks):
-        words = block.text.split()
+        words = block.text.encode("utf-8", "replace").split()
         row[:PATH_SIZE] = _path_vector(block.path)
-        hashes = np.array([hash_word(w) for w in words], np.uint32)
+        hashes = np.fromiter(map(zlib.crc32, words), np.uint32)
         row[PATH_SIZE:PATH_SIZE + WORD_SIZE] = ((hashes[:, None] >> np.arange(WORD_SIZE)) & 1).mean(axis=0) * 2 - 1
         row[-5:] = (np.log1p(len(words)) / 3, block.linked / len(block.text), block.text[-1] in ".!?…\"”",
                     any(p in ("<h1>", "<h2>", "<h3>") for p in block.path[-2:]), 1.0)
     return rows
 
 
-def hash_word(word: str) -> int:
-    return zlib.crc32(word.encode("utf-8", "replace"))
-
-
 def sample_page(rng: random.Random) -> tuple[str, list[bool]]:
     """A made-up page and, for each of its blocks, whether it is article text."""
     def words(low: int, high: int) -> str:
