@@ -16,7 +16,6 @@ from __future__ import annotations
 import random
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,26 +47,26 @@ OTHER_LAYOUTS = [
 _UNTOLD = {"<html>", "<body>", *(f"<{tag}>" for tag in INLINE)}
 
 
-@lru_cache(maxsize=100_000)
 def _sign_vector(token: str, size: int) -> np.ndarray:
     """A fixed random vector of plus and minus ones for a token."""
     bits = zlib.crc32(token.encode()) * 0x9E3779B97F4A7C15 >> 16
     return np.array([(bits >> i & 1) * 2.0 - 1.0 for i in range(size)], np.float32)
 
 
-@lru_cache(maxsize=20_000)
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     # The page's own containers and tags within a line say nothing about a block.
     told = [p for p in path if p not in _UNTOLD]
     return sum((_sign_vector(p, PATH_SIZE) for p in told), np.zeros(PATH_SIZE, np.float32)) / max(len(told), 1) ** 0.5
 
 
-def describe(blocks: list[Block]) -> np.ndarray:
-    """One feature row per block."""
+def describe(blocks: list[Block], paths: dict[tuple[str, ...], np.ndarray]) -> np.ndarray:
+    """One feature row per block; ``paths`` keeps the vectors of tag paths met so far."""
     rows = np.zeros((len(blocks), FEATURES), np.float32)
     for row, block in zip(rows, blocks):
         words = block.text.encode("utf-8", "replace").split()
-        row[:PATH_SIZE] = _path_vector(block.path)
+        if block.path not in paths:
+            paths[block.path] = _path_vector(block.path)
+        row[:PATH_SIZE] = paths[block.path]
         hashes = np.fromiter(map(zlib.crc32, words), np.uint32)
         row[PATH_SIZE:PATH_SIZE + WORD_SIZE] = ((hashes[:, None] >> np.arange(WORD_SIZE)) & 1).mean(axis=0) * 2 - 1
         row[-5:] = (np.log1p(len(words)) / 3, block.linked / len(block.text), block.text[-1] in ".!?…\"”",
@@ -219,8 +218,8 @@ def _stacked(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def train(pages: int = TRAINING_PAGES, seed: int = SEED) -> BlockLabeller:
     """A labeller fitted on ``pages`` made-up pages."""
     rng = random.Random(seed)
-    made = [sample_page(rng) for _ in range(pages)]
-    return BlockLabeller(seed).fit([(describe(page_blocks(page)), np.array(labels, np.float32)) for page, labels in made])
+    made, paths = [sample_page(rng) for _ in range(pages)], {}
+    return BlockLabeller(seed).fit([(describe(page_blocks(page), paths), np.array(labels, np.float32)) for page, labels in made])
 
 
 def main_text(pages: DataFrame, labeller: BlockLabeller, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -233,9 +232,9 @@ def main_text(pages: DataFrame, labeller: BlockLabeller, id_col: str = "page_id"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+                part, paths = batch.slice(at, 512), {}
                 blocks = [page_blocks(p.as_py() or "") for p in part.column(2)]
-                labels = labeller.label([describe(b) for b in blocks])
+                labels = labeller.label([describe(b, paths) for b in blocks])
                 texts = ["\n".join(b.text for b, own in zip(page, keep) if own) for page, keep in zip(blocks, labels)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
