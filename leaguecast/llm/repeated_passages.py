@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +33,18 @@ GRAM_BYTES = 32
 HALF_BYTES = (MATCH_BYTES + GRAM_BYTES) // 2
 
 ANCHOR_COLUMNS = ["gram", "around", "doc_id", "first", "shape"]
+#: Bits kept of each second rank; too few only cause needless comparisons later.
+RANK_BITS = 12
 _LOW = np.uint64((1 << 32) - 1)
+#: Low bits that are zero in the rank of every anchor that is still open.
+_SPARE = (1 << 16) - 1
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, hasher: SliceHasher) -> dict[str, np.ndarray]:
     """The anchors of a run of texts, each with the string starts that it stands for.
 
     ``shape`` packs the number of starts less one, the anchor's distance from
-    the first start, and 24 bits each of its left and right second rank.
+    the first start, and ``RANK_BITS`` each of its left and right second rank.
     """
     hasher.load(data)
     grams = hasher.windows(GRAM_BYTES)
@@ -57,15 +62,28 @@ def anchors(data: np.ndarray, offsets: np.ndarray, hasher: SliceHasher) -> dict[
     at = anchor[first]
     stop = last + MATCH_BYTES
     left, right = at + GRAM_BYTES - HALF_BYTES, at + HALF_BYTES
-    left_rank = np.where(left >= first, hasher.hashes(np.maximum(left, first), at + GRAM_BYTES) >> np.uint64(40), 0)
-    right_rank = np.where(right <= stop, hasher.hashes(at, np.minimum(right, stop)) >> np.uint64(40), 0)
+    left_rank = np.where(left >= first, hasher.hashes(np.maximum(left, first), at + GRAM_BYTES) >> np.uint64(64 - RANK_BITS), 0)
+    right_rank = np.where(right <= stop, hasher.hashes(at, np.minimum(right, stop)) >> np.uint64(64 - RANK_BITS), 0)
     starts, before = (last - first).astype(np.uint64), (at - first).astype(np.uint64)
-    shape = starts | before << np.uint64(7) | left_rank.astype(np.uint64) << np.uint64(14) | right_rank.astype(np.uint64) << np.uint64(38)
+    shape = starts | before << np.uint64(7) | left_rank.astype(np.uint64) << np.uint64(14) | right_rank.astype(np.uint64) << np.uint64(14 + RANK_BITS)
     around = hasher.hashes(first, stop) + before * np.uint64(0x9E3779B97F4A7C15)
-    return {"gram": grams[at].view(np.int64), "around": around.view(np.int64), "text": text[first],
+    return {"gram": grams[at].view(np.int64) & ~_SPARE, "around": around.view(np.int64), "text": text[first],
             "first": first - offsets[text[first]], "shape": shape.view(np.int64)}
 
 
+def settle_copies(found: dict[str, np.ndarray]) -> None:
+    """Mark anchors that repeat an earlier one of the same batch, so they no longer meet under one rank.
+
+    A marked anchor's rank is a small number that deals it to any task.
+    """
+    order = np.lexsort((found["first"], found["doc_id"], found["around"], found["gram"]))
+    gram, around = found["gram"][order], found["around"][order]
+    copies = order[1:][(gram[1:] == gram[:-1]) & (around[1:] == around[:-1])]
+    found["gram"][copies] = 1 + copies % _SPARE
+    found["around"][copies] = 0
+    found["shape"][copies] &= 127
+
+
 def _shared(*keys: np.ndarray) -> np.ndarray:
     """Whether each row's keys occur in another row too."""
     order = np.lexsort(keys)
@@ -80,8 +98,8 @@ def _shared(*keys: np.ndarray) -> np.ndarray:
 
 def compare_anchors(gram: np.ndarray, around: np.ndarray, first: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, ...]:
     """Split sorted anchors into repeats and starts to rank again: (row, first start, last start, is a repeat)."""
-    repeat = np.zeros(len(gram), bool)
-    repeat[1:] = (gram[1:] == gram[:-1]) & (around[1:] == around[:-1])
+    repeat = gram & _SPARE > 0
+    repeat[1:] |= (gram[1:] == gram[:-1]) & (around[1:] == around[:-1])
     bits = shape.view(np.uint64)
     starts, before = (bits & np.uint64(127)).astype(np.int64), (bits >> np.uint64(7) & np.uint64(127)).astype(np.int64)
     last = first + starts
@@ -94,8 +112,8 @@ def compare_anchors(gram: np.ndarray, around: np.ndarray, first: np.ndarray, sha
     if len(own):
         # Strings that start more than this far before the anchor hold its left half, all others its right half.
         turn = first[own] + before[own] - (HALF_BYTES - GRAM_BYTES)
-        for shift, low, high in ((14, first[own], np.minimum(turn, last[own])), (38, np.maximum(turn + 1, first[own]), last[own])):
-            rank = bits[own] >> np.uint64(shift) & np.uint64((1 << 24) - 1)
+        for shift, low, high in ((14, first[own], np.minimum(turn, last[own])), (14 + RANK_BITS, np.maximum(turn + 1, first[own]), last[own])):
+            rank = bits[own] >> np.uint64(shift) & np.uint64((1 << RANK_BITS) - 1)
             again = _shared(gram[own], rank) & (low <= high)
             rows.append(own[again])
             begin.append(low[again])
@@ -125,6 +143,22 @@ def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from merged(held)
 
 
+def _compressed(docs: DataFrame) -> DataFrame:
+    """Documents with their text compressed, as it is shuffled once and read twice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            packed = [pack((t.as_py() or "").encode()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+    return docs.mapInArrow(run, "doc_id long, packed binary")
+
+
+def _unpacked(column: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(t.as_py()) for t in column], pa.large_binary())
+
+
 def _joined(docs: DataFrame, lists: DataFrame, run: Callable, schema: str) -> DataFrame:
     """Bring each document's lists to its text and run ``run`` on the batches."""
     return docs.join(lists.hint("shuffle_hash"), "doc_id", "left").mapInArrow(run, schema)
@@ -157,10 +191,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SliceHasher()
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, parts = batch.column(0).to_numpy(), []
             for start, _, data, offsets in text_chunks(batch.column(1)):
-                found = anchors(data, offsets, hasher)
-                found["doc_id"] = ids[start + found["text"]]
+                parts.append(anchors(data, offsets, hasher))
+                parts[-1]["doc_id"] = ids[start + parts[-1]["text"]]
+            if parts:
+                found = {c: np.concatenate([p[c] for p in parts]) for c in ANCHOR_COLUMNS}
+                settle_copies(found)
                 yield pa.RecordBatch.from_arrays([pa.array(found[c], pa.int64()) for c in ANCHOR_COLUMNS], ANCHOR_COLUMNS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +218,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             ids = batch.column(0).to_numpy()
             owner, first, last = _spans(batch.column(batch.schema.get_field_index("open")))
-            for start, stop, data, offsets in text_chunks(batch.column(1)):
+            for start, stop, data, offsets in text_chunks(_unpacked(batch.column(1))):
                 low, high = np.searchsorted(owner, [start, stop])
                 if low == high:
                     continue
@@ -203,7 +240,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 before = whole[-1]
                 yield pa.RecordBatch.from_arrays([c.filter(pa.array(repeat)) for c in batch.columns[1:]], ["doc_id", "at"])
 
-    ranked = _joined(source, spans, rank_whole, "whole long, doc_id long, at long")
+    packed = _compressed(source)
+    ranked = _joined(packed, spans, rank_whole, "whole long, doc_id long, at long")
     later = ranked.repartition("whole").sortWithinPartitions("whole", "doc_id", "at").mapInArrow(
         all_but_first, "doc_id long, at long").groupBy("doc_id").agg(F.collect_list(_packed("at", "at")).alias("later"))
 
@@ -215,8 +253,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             owner, first, last = (x[order] for x in found)
             edges = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             rows = []
-            for i, text in enumerate(column["text"]):
-                data = (text.as_py() or "").encode()
+            for i, text in enumerate(_unpacked(column["packed"])):
+                data = text.as_py()
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, first[edges[i]:edges[i + 1]], 1)
                 np.add.at(change, last[edges[i]:edges[i + 1]] + MATCH_BYTES, -1)
@@ -232,5 +270,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     lists = spans.select("doc_id", "repeats").join(later, "doc_id", "full")
-    return _joined(source, lists, cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return _joined(packed, lists, cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
