@@ -5,8 +5,10 @@ bits are parted into groups of correlated bits, and every group gets its own
 threshold, some higher, some "ignored", so that two fingerprints within the
 distance must agree within the threshold in at least one group. Dynamic
 programming picks the thresholds with the lowest estimated number of probes and
-candidates. Probing finds the fingerprints that share a group value with
-another one; only those are verified.
+candidates. The bits outside a group are parted again: they too differ in no
+more than the distance, so at least one of distance plus one parts is equal.
+Probing finds the fingerprints that share a group value and such a part with
+another one, which few do by chance at any size; only those are verified.
 
 Verification never lists pairs: two fingerprints are within ``d`` bits exactly
 when some bit string lies within ``d // 2`` bits of one and ``d - d // 2`` of
@@ -110,7 +112,7 @@ def best_thresholds(costs: list[list[float]], max_distance: int) -> tuple[float,
 def layout(sample: np.ndarray, total: int, max_distance: int) -> list[tuple[int, int]]:
     """Bit masks and thresholds of the groups to probe, chosen on estimated probe and candidate counts."""
     options = []
-    ball = sum(comb(BITS, i) for i in range(max_distance // 2 + 1))
+    ball, parts = sum(comb(BITS, i) for i in range(max_distance // 2 + 1)), max_distance + 1
     for count in range(1, max_distance + 3):
         masks = [sum(1 << b for b in g) for g in correlated_groups(sample, count)]
         costs = []
@@ -121,7 +123,8 @@ def layout(sample: np.ndarray, total: int, max_distance: int) -> list[tuple[int,
             width, row = mask.bit_count(), [0.0]
             for t in range(max_distance + 1):
                 near = max((apart <= t).sum() - len(own), 0.5) / max(len(own) ** 2, 1)
-                row.append(total * (sum(comb(width, i) for i in range(t + 1)) + ball * min(1.0, near * total)))
+                by_chance = near * total * parts / 2 ** ((BITS - width) / parts)
+                row.append(total * (parts * sum(comb(width, i) for i in range(t + 1)) + ball * min(1.0, by_chance)))
             costs.append(row)
         cost, thresholds = best_thresholds(costs, max_distance)
         options.append((cost, [(m, t) for m, t in zip(masks, thresholds) if t >= 0]))
@@ -141,17 +144,24 @@ def _around(value: Column, radius: int, mask: int = (1 << BITS) - 1) -> Column:
     return F.transform(flips, lambda f: F.struct(value.bitwiseXOR(f["flip"]).alias("at"), f["bits"].alias("bits")))
 
 
-def candidates(classes: DataFrame, groups: list[tuple[int, int]]) -> DataFrame:
-    """Fingerprints that agree with another one in some group, within its threshold."""
-    found = []
+def _signed(mask: int) -> Column:
+    return F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask).cast("long")
+
+
+def candidates(classes: DataFrame, groups: list[tuple[int, int]], max_distance: int) -> DataFrame:
+    """Fingerprints that agree with another one in some group, within its threshold, and in a part of the rest."""
+    found, key = [], ["at", "part", "rest"]
     for mask, threshold in groups:
-        signed = mask - (1 << BITS) if mask >> (BITS - 1) else mask
+        outside = [b for b in range(BITS) if not mask >> b & 1]
+        parts = [sum(1 << b for b in outside[i::max_distance + 1]) for i in range(max_distance + 1)]
+        rest = F.array(*[F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(_signed(m)).alias("rest"))
+                         for i, m in enumerate(parts)])
         probes = classes.select("fingerprint", F.explode(_around(
-            F.col("fingerprint").bitwiseAND(F.lit(signed).cast("long")), threshold, mask)).alias("p")).select(
-            "fingerprint", F.col("p.at").alias("at"), (F.col("p.bits") == 0).alias("own"))
-        shared = probes.groupBy("at").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("met")).where(
-            (F.col("n") > 1) & F.col("met")).select("at")
-        found.append(probes.join(shared, "at", "left_semi").select("fingerprint"))
+            F.col("fingerprint").bitwiseAND(_signed(mask)), threshold, mask)).alias("p")).select(
+            "fingerprint", F.col("p.at").alias("at"), (F.col("p.bits") == 0).alias("own"), F.inline(rest))
+        shared = probes.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("met")).where(
+            (F.col("n") > 1) & F.col("met")).select(*key)
+        found.append(probes.join(shared, key, "left_semi").select("fingerprint"))
     return reduce(DataFrame.union, found).distinct()
 
 
@@ -185,7 +195,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         merged = classes.select("fingerprint", F.col("first_id").alias("component_id"))
     else:
         sample = np.array([r[0] for r in rows], np.int64).view(np.uint64)
-        edges = links(candidates(classes, layout(sample, total, max_distance)), max_distance)
+        edges = links(candidates(classes, layout(sample, total, max_distance), max_distance), max_distance)
         grouped = classes.join(connected_components(edges).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         grouped = checkpointed(grouped.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
         smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
