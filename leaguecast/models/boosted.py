@@ -16,6 +16,9 @@ from leaguecast.config import DEFAULT, ForecastConfig
 # "missing" and lets each split send missing values their own way.
 MISSING = -1.0e6
 
+#: Partitions of the training rows, whatever the session's settings.
+FIT_PARTITIONS = 32
+
 
 def with_missing_marked(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(MISSING)) for c in inputs})
@@ -30,7 +33,9 @@ def fit_boosted(train: DataFrame, inputs: Sequence[str], label: str = "final_poi
                        lossType="squared", subsamplingRate=1.0, featureSubsetStrategy="all")
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(inputs), outputCol="features"), gbt])
     prepared = with_missing_marked(train, inputs).withColumn(label, F.col(label).cast("double"))
-    return pipeline.fit(prepared)
+    # Split points come from a sample of rows taken by partition, so a fixed layout makes refits agree.
+    fixed = [label, *inputs]
+    return pipeline.fit(prepared.select(*fixed).repartition(FIT_PARTITIONS, *fixed).sortWithinPartitions(*fixed))
 
 
 def predict_boosted(model: PipelineModel, df: DataFrame, inputs: Sequence[str],

@@ -45,11 +45,15 @@ def header_positions(season_files: DataFrame) -> DataFrame:
 
 
 def sanitize_headers(season_files: DataFrame) -> DataFrame:
-    """Distinct legal lower-case names for each load's header; repeats get _2, _3."""
-    entries = header_positions(season_files).withColumn("base", clean_header_name(F.col("raw_name")))
-    nth = F.row_number().over(Window.partitionBy("file_id", "base").orderBy("position"))
-    clean = F.when(nth == 1, F.col("base")).otherwise(F.concat(F.col("base"), F.lit("_"), nth.cast("string")))
-    return entries.select("file_id", "position", "raw_name", clean.alias("clean_name"))
+    """Distinct legal lower-case names for each load's header; a name in use gets the first free of _2, _3 and so on."""
+    def add(names: Column, base: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(2), F.size(names) + 2), lambda i: F.concat(base, F.lit("_"), i.cast("string")))
+        free = F.filter(F.concat(F.array(base), numbered), lambda n: ~F.array_contains(names, n))
+        return F.array_append(names, free[0])
+
+    clean = F.aggregate(F.transform("header", clean_header_name), F.array().cast("array<string>"), add)
+    entries = season_files.select("file_id", F.posexplode(F.arrays_zip(F.col("header").alias("raw_name"), clean.alias("clean_name"))))
+    return entries.select("file_id", (F.col("pos") + 1).cast("int").alias("position"), "col.raw_name", "col.clean_name")
 
 
 def reconcile_loads(season_files: DataFrame, match_rows: DataFrame) -> DataFrame:

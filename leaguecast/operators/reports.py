@@ -14,6 +14,7 @@ from leaguecast.config import DIV_SEASON_KEYS, TEAM_SEASON_KEYS
 from leaguecast.functions.casts import season_start_year
 from leaguecast.functions.names import normalise_person
 from leaguecast.functions.outcomes import RESULT_CODES, safe_ratio
+from leaguecast.operators.joins import join_with_nulls
 from leaguecast.operators.ordered import ordered_blocks, with_rank
 from leaguecast.operators.team_matches import numbered_by_ranges
 
@@ -203,7 +204,7 @@ def schedule_integrity(staged: DataFrame) -> DataFrame:
                       F.col("home_team").alias("team"), F.col("away_team").alias("detail")))
     rows = sides.groupBy("div", "season", "team").agg(F.count(F.lit(1)).alias("n"))
     teams = rows.groupBy("div", "season").agg(F.count(F.lit(1)).alias("k"))
-    too_many = (rows.join(teams, ["div", "season"])
+    too_many = (join_with_nulls(rows, teams, ["div", "season"])
                 .where(F.col("n") > 2 * (F.col("k") - 1))
                 .select(F.lit("too_many").alias("check"), "div", "season", "team",
                         F.col("n").cast("string").alias("detail")))
@@ -222,7 +223,7 @@ def referee_home_bias(staged: DataFrame) -> DataFrame:
     per_ref = rows.where(F.col("referee").isNotNull()).groupBy("referee", "div").agg(
         F.count(F.lit(1)).alias("matches"), F.avg(home_win).alias("home_win_share"),
         F.avg("home_yellow_cards").alias("avg_home_yellow"), F.avg("away_yellow_cards").alias("avg_away_yellow"))
-    return per_ref.join(per_div, "div").select(
+    return join_with_nulls(per_ref, per_div, ["div"]).select(
         "referee", "div", "matches", "home_win_share", "division_home_win_share",
         (F.col("home_win_share") - F.col("division_home_win_share")).alias("home_win_share_gap"),
         "avg_home_yellow", "avg_away_yellow")

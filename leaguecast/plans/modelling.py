@@ -180,9 +180,8 @@ def model_store(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAUL
     save_model(spark, refit, LINEAR_MODEL)
     loaded = load_model(spark, LINEAR_MODEL)
     current = prediction_rows(dm)
-    before = linear.predict(refit, current, ("div", "team")).withColumnRenamed("prediction", "before")
-    after = linear.predict(loaded, current, ("div", "team")).withColumnRenamed("prediction", "after")
-    return before.join(after, ["div", "team"])
+    before = linear.predict(refit, current, ("div", "team", *LINEAR_INPUTS)).withColumnRenamed("prediction", "before")
+    return linear.predict(loaded, before, ("div", "team", "before")).withColumnRenamed("prediction", "after")
 
 
 @dataclass(frozen=True)

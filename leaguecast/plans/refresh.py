@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, DIV_SEASON_KEYS, ForecastConfig
 from leaguecast.operators import features as feat
+from leaguecast.operators.joins import join_with_nulls
 from leaguecast.operators.staging import latest_loads, raw_columns_for, stage_rows, with_file_season
 from leaguecast.operators.team_matches import FEATURE_MEASURES, staged_columns_for
 from leaguecast.session import work_dir
@@ -90,7 +91,7 @@ def refresh_spine(spark: SparkSession, base_dir: str, tables: RefreshTables, up_
     reloaded = loads.join(new.select("file_name").distinct(), "file_name", "left_semi")
     pairs = _staged_rows(raw.match_rows, reloaded, columns).select(*DIV_SEASON_KEYS).distinct()
     current = _staged_rows(raw.match_rows, latest_loads(loads), columns)
-    current = current.join(pairs, list(DIV_SEASON_KEYS), "left_semi")
+    current = join_with_nulls(current, pairs, DIV_SEASON_KEYS, "left_semi")
     spine = feat.training_spine(current, cfg)
     version = new_version()
     spine.withColumn("version", F.lit(version)).write.mode("append").parquet(tables.rows)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
 from leaguecast.operators import features as feat
-from leaguecast.operators.staging import staged_matches as stage
+from leaguecast.operators.staging import COUNT_COLUMNS, staged_matches as stage
 from leaguecast.operators.standings import (leader_by_matchday as leaders, league_table,
                                             points_progression as progression_by_ranges,
                                             with_table_position)
@@ -52,7 +52,10 @@ def staged_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     strict count column holding other text than an integer fails the job.
     """
     publish_view(load_staged(spark, base_dir), STAGED_VIEW)
-    return load_staged(spark, base_dir, STAGED_MATCHES_COLUMNS).select(*STAGED_MATCHES_COLUMNS)
+    counts = [name for _, name in COUNT_COLUMNS]
+    staged = load_staged(spark, base_dir, tuple(dict.fromkeys([*STAGED_MATCHES_COLUMNS, *counts])))
+    # Always true; it makes every strict count be read, also those that are not returned.
+    return staged.where(F.xxhash64(*counts) >= -(1 << 63)).select(*STAGED_MATCHES_COLUMNS)
 
 
 STAGED_MATCHES_SQL = with_ctes(STAGED_CTES, "SELECT " + ", ".join(STAGED_MATCHES_COLUMNS) + " FROM staged")

@@ -82,3 +82,26 @@ def test_a_refit_under_the_same_name_replaces_the_model(spark):
     save_model(spark, linear.fit_linear(train, LINEAR_INPUTS), name)
     loaded = load_model(spark, name)
     assert loaded.stages[-2].getInputCols() == [f"{c}__filled" for c in linear.usable_inputs(train, LINEAR_INPUTS)]
+
+
+def test_new_columns_quotes_and_wide_files_load_whole(spark, tmp_path):
+    """Two made-up season files; the second brings a column nobody listed, 300 in all, and a quoted name."""
+    from leaguecast.sources.season_files import append_season_files
+    for load, header, line in [
+            (1, ["Div", "HomeTeam"], ["E0", "Reds"]),
+            (2, ["Div", "HomeTeam", "Attendance", *[f"X{i}" for i in range(297)]], ["E0", '"The ""Reds"", FC"', "4100", *map(str, range(297))])]:
+        (tmp_path / str(load)).mkdir()
+        (tmp_path / str(load) / "e0_2526.csv").write_text(",".join(header) + "\n" + ",".join(line) + "\n")
+        table = append_season_files(spark, f"file:{tmp_path}", f"wide_{tmp_path.name}")
+    rows = {r["file_id"]: r for r in table.collect()}
+    assert rows[2]["home_team"] == 'The "Reds", FC' and rows[2]["attendance"] == "4100" and rows[2]["x296"] == "296"
+    assert rows[1]["home_team"] == "Reds" and rows[1]["attendance"] is None
+
+
+def test_clashing_header_names_stay_distinct(spark):
+    from leaguecast.functions.names import clean_header_names
+    from leaguecast.operators.loads import sanitize_headers
+    header = ["a", "a", "a_2", "A", "As"]
+    files = spark.createDataFrame([(1, header)], "file_id long, header array<string>")
+    names = [r["clean_name"] for r in sanitize_headers(files).orderBy("position").collect()]
+    assert names == clean_header_names(header) == ["a", "a_2", "a_2_2", "a_3", "as_"]
