@@ -134,7 +134,8 @@ def train(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col:
     labelled = docs.where(learn_from & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = labelled.groupBy(F.col(lang_col).alias("size_lang")).count()
     lot = F.shiftrightunsigned(F.xxhash64(id_col), 11) / F.lit(float(1 << 53))
-    sample = checkpointed(labelled.join(sizes, F.col(lang_col) == F.col("size_lang")).where(
+    # One row per language, as many as there are models to hold; a shuffle would deal whole texts by language.
+    sample = checkpointed(labelled.join(F.broadcast(sizes), F.col(lang_col) == F.col("size_lang")).where(
         lot * F.col("count") < sample_per_language).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
     codes = _character_codes()
 
