@@ -1,38 +1,40 @@
 """Benchmark decontamination by winnowing: find every shared run of ten words.
 
-Documents and benchmark items are read as sequences of lower-cased words. In
-every window of ten words the five-word gram with the smallest hash is kept as
-a fingerprint, so any ten words that a document shares with an item carry the
-same fingerprint on both sides. Shared fingerprints are joined and every hit is
-extended to the ten-word windows around it, comparing words. Items of fewer
-than ten words have no winnowing guarantee and are looked up as a whole.
-
-Item windows are handed to the tasks in blocks of bounded size, so a benchmark
-of any length is searched in full without holding it in memory at once.
+Documents and benchmark items are read as sequences of lower-cased words. The
+fingerprint of ten consecutive words is the smallest hash of the five-word grams
+in them, so ten words that a document shares with an item have the same
+fingerprint on both sides. Items of fewer than ten words are one window each,
+with a hash of all their words as its fingerprint.
+
+The benchmark's fingerprints are marked in a bitmap of fixed size. A document's
+window whose fingerprint is marked becomes a candidate, and candidates are joined
+to the items' windows on fingerprint and on a hash of all words. A benchmark of
+any size goes through shuffles; only the bitmap goes to every task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguecast.llm.byte_text import SliceHasher, mixed, sliding_minimum, text_chunks
+from leaguecast.operators.ordered import checkpointed
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
-#: Words of benchmark text per block: a block of item windows takes about 100 MB at most.
-BLOCK_WORDS = 1_000_000
+#: The bitmap of fingerprints has 2 ** 27 bits, 16 MB.
+BITMAP_POWER = 27
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[:48] = _IN_WORD[58:97] = _IN_WORD[123:128] = False
-_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_GRAM_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_WINDOW_FACTOR = np.uint64(0xA0761D6478BD642F)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, hasher: SliceHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -49,105 +51,82 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, hasher: SliceHasher) -> t
     return hasher.hashes(starts, stops), np.searchsorted(starts, offsets)
 
 
-def gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every ``length`` consecutive words, by the position of the first."""
-    n = max(len(words) - length + 1, 0)
-    total = np.zeros(n, np.uint64)
-    for i in range(length if n else 0):
-        total = total * _FACTOR + words[i:i + n]
-    return mixed(total)
-
-
-def winnowed(grams: np.ndarray, width: int) -> np.ndarray:
-    """Marks the grams that have the smallest hash in some ``width`` consecutive ones (all equal ones)."""
-    low = sliding_minimum(grams, width)
-    if not len(low):
-        return np.zeros(len(grams), bool)
-    # A gram is kept if the largest minimum among the windows that hold it is its own hash.
-    padded = np.concatenate([np.zeros(width - 1, np.uint64), low, np.zeros(width - 1, np.uint64)])
-    return ~sliding_minimum(~padded, width) == grams
-
-
-@dataclass
-class ItemWindows:
-    """Windows of benchmark items of one length in words: sorted hashes, their words and their items."""
-
-    length: int
-    hashes: np.ndarray
-    words: np.ndarray
-    item: np.ndarray
-    prints: np.ndarray
-
-    def matches(self, words: np.ndarray, grams: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """(document word position, item number) of every item window in the document's words."""
-        last = len(words) - self.length + 1
-        if grams is None:
-            at = np.arange(max(last, 0))
-        else:
-            kept = np.flatnonzero(winnowed(grams, WINDOW_WORDS - GRAM_WORDS + 1))
-            hits = kept[in_sorted(self.prints, grams[kept])]
-            reach = np.arange(GRAM_WORDS - WINDOW_WORDS, 1)
-            at = np.unique(hits[:, None] + reach[None, :])
-            at = at[(at >= 0) & (at < last)]
-        if not len(at):
-            return at, at
-        hashes = gram_hashes(words, self.length)[at] if grams is None else gram_hashes_at(words, at, self.length)
-        first, stop = np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right")
-        count = stop - first
-        at = np.repeat(at, count)
-        row = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
-        same = np.all(words[at[:, None] + np.arange(self.length)] == self.words[row], axis=1)
-        return at[same], self.item[row[same]]
-
-
-def gram_hashes_at(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+def hashes_at(words: np.ndarray, at: np.ndarray, length: int, factor: np.uint64) -> np.ndarray:
+    """A hash of the ``length`` consecutive words from each position in ``at``."""
     total = np.zeros(len(at), np.uint64)
     for i in range(length):
-        total = total * _FACTOR + words[at + i]
+        total = total * factor + words[at + i]
     return mixed(total)
 
 
-def in_sorted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether each value is in the sorted ``table``."""
-    if not len(table):
-        return np.zeros(len(values), bool)
-    at = np.searchsorted(table, values)
-    return table[np.minimum(at, len(table) - 1)] == values
-
-
-def item_windows(texts: list[str | None]) -> list[ItemWindows]:
-    """Every window of the items, grouped by length; an item without words has none."""
-    hasher, found = SliceHasher(), {}
-    for number, text in enumerate(texts):
-        data = np.frombuffer((text or "").encode(), np.uint8)
-        words, _ = word_hashes(data, np.array([0, len(data)]), hasher)
-        length = min(len(words), WINDOW_WORDS)
-        if length:
-            rows = np.lib.stride_tricks.sliding_window_view(words, length)
-            grams = gram_hashes(words, GRAM_WORDS) if length == WINDOW_WORDS else words[:0]
-            found.setdefault(length, []).append((
-                gram_hashes(words, length), rows, np.full(len(rows), number),
-                grams[winnowed(grams, WINDOW_WORDS - GRAM_WORDS + 1)]))
-    windows = []
-    for length, parts in found.items():
-        hashes, words, item, prints = (np.concatenate(p) for p in zip(*parts))
-        order = np.argsort(hashes, kind="stable")
-        windows.append(ItemWindows(length, hashes[order], words[order], item[order], np.unique(prints)))
-    return windows
-
-
-def _item_blocks(items: DataFrame) -> Iterator[tuple[list[str], list[str | None]]]:
-    """The benchmark's items in blocks of bounded length, read one after the other."""
-    ids, texts, held = [], [], 0
-    for row in items.toLocalIterator():
-        ids.append(row[0])
-        texts.append(row[1])
-        held += len(row[1] or "") // 2 + 1
-        if held >= BLOCK_WORDS:
-            yield ids, texts
-            ids, texts, held = [], [], 0
-    if ids:
-        yield ids, texts
+def fingerprints(words: np.ndarray, length: int) -> np.ndarray:
+    """The fingerprint of every window of ``length`` words, by the position of its first word."""
+    gram = GRAM_WORDS if length == WINDOW_WORDS else length
+    grams = hashes_at(words, np.arange(max(len(words) - gram + 1, 0)), gram, _GRAM_FACTOR)
+    return sliding_minimum(grams, length - gram + 1)
+
+
+def marked(bitmap: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Whether each fingerprint's bit is set."""
+    slot = prints >> np.uint64(64 - BITMAP_POWER)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _windows(words: np.ndarray, firsts: np.ndarray, length: int, chosen: np.ndarray,
+             bitmap: np.ndarray | None = None) -> tuple[np.ndarray, list[pa.Array]]:
+    """Windows of the ``chosen`` texts: text numbers, and columns start, length, print and hash.
+
+    With a bitmap, only windows with a marked fingerprint.
+    """
+    prints = fingerprints(words, length)
+    text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    kept = (text[:len(prints)] == text[length - 1:]) & chosen[text[:len(prints)]]
+    if bitmap is not None:
+        kept &= marked(bitmap, prints)
+    at = np.flatnonzero(kept)
+    return text[at], [pa.array(at - firsts[text[at]], pa.int64()), pa.array(np.full(len(at), length), pa.int32()),
+                      pa.array(prints[at].view(np.int64)), pa.array(hashes_at(words, at, length, _WINDOW_FACTOR).view(np.int64))]
+
+
+WINDOW_COLUMNS = ["start", "length", "print", "hash"]
+WINDOW_TYPE = "start long, length int, print long, hash long"
+
+
+def item_windows(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
+    """Rows ``length, print, hash, item_ids``: every different window and the items that hold it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SliceHasher()
+        for batch in batches:
+            for first, _, data, offsets in text_chunks(batch.column(1)):
+                words, firsts = word_hashes(data, offsets, hasher)
+                lengths = np.minimum(np.diff(firsts), WINDOW_WORDS)
+                for length in np.unique(lengths[lengths > 0]).tolist():
+                    text, columns = _windows(words, firsts, length, lengths == length)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(first + text)), *columns], ["item_id", *WINDOW_COLUMNS])
+
+    items = benchmark.where(F.col(item_col).isNotNull()).select(
+        F.col(item_col).cast("string").alias("item_id"), F.col(text_col).cast("string").alias("text"))
+    return items.mapInArrow(run, f"item_id string, {WINDOW_TYPE}").groupBy("length", "print", "hash").agg(
+        F.collect_set("item_id").alias("item_ids"))
+
+
+def fingerprint_bitmap(windows: DataFrame) -> np.ndarray:
+    """A bit for every fingerprint; at most 2 ** 21 rows of two numbers reach the driver."""
+    slot = F.shiftrightunsigned("print", 64 - BITMAP_POWER)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
+    rows = windows.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (BITMAP_POWER - 6), np.uint64)
+    bitmap[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _covered(spans: Column) -> Column:
+    """Words covered by spans (start, stop) in order of start; overlaps count once."""
+    start = F.struct(F.lit(0).cast("long").alias("stop"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(spans, start, lambda seen, new: F.struct(
+        F.greatest(seen["stop"], new["stop"]).alias("stop"),
+        (seen["n"] + F.greatest(F.lit(0), new["stop"] - F.greatest(seen["stop"], new["start"]))).alias("n")), lambda seen: seen["n"])
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -161,42 +140,37 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     count once; repeated documents each give a row; either table may be empty.
     Other columns are ignored.
     """
-    spark = docs.sparkSession
-    items = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).cast("string"), F.col(item_text_col))
-    blocks = [spark.sparkContext.broadcast((ids, [vars(w) for w in item_windows(texts)]))
-              for ids, texts in _item_blocks(items)]
+    windows = checkpointed(item_windows(benchmark, item_col, item_text_col))
+    lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())
+    bitmap = docs.sparkSession.sparkContext.broadcast(fingerprint_bitmap(windows))
+    columns = ["row", "doc_id", "n_words", *WINDOW_COLUMNS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SliceHasher()
         for batch in batches:
-            n_words, n_hit, named = [], [], []
-            for _, _, data, offsets in text_chunks(batch.column(1)):
+            rows, ids = batch.column(0), batch.column(1)
+            for first, last, data, offsets in text_chunks(batch.column(2)):
                 words, firsts = word_hashes(data, offsets, hasher)
-                grams = gram_hashes(words, GRAM_WORDS)
-                doc_of = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-                change = np.zeros(len(words) + 1, np.int64)
-                items_of: dict[int, set[str]] = {}
-                for block in blocks:
-                    ids, windows = block.value
-                    for group in (ItemWindows(**w) for w in windows):
-                        at, item = group.matches(words, grams if group.length == WINDOW_WORDS else None)
-                        whole = doc_of[at] == doc_of[at + group.length - 1] if len(at) else at.astype(bool)
-                        at, item = at[whole], item[whole]
-                        np.add.at(change, at, 1)
-                        np.add.at(change, at + group.length, -1)
-                        for d, i in set(zip(doc_of[at].tolist(), item.tolist())):
-                            items_of.setdefault(d, set()).add(ids[i])
-                hit = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])
-                n_words.append(np.diff(firsts))
-                n_hit.append(np.diff(hit[firsts]))
-                named += [sorted(items_of.get(d, ())) for d in range(len(firsts) - 1)]
-            if len(batch.column(0)):
+                n = last - first
+                # One row for the document itself, then one for each candidate.
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.concatenate(n_words), pa.int64()),
-                     pa.array(np.concatenate(n_hit), pa.int64()), pa.array(named, pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "n_hit", "item_ids"])
-
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return source.mapInArrow(
-        run, f"doc_id {dict(source.dtypes)['doc_id']}, n_words long, n_hit long, item_ids array<string>")
-
+                    [rows.slice(first, n), ids.slice(first, n), pa.array(np.diff(firsts), pa.int64()),
+                     pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], columns)
+                for length in lengths:
+                    text, found = _windows(words, firsts, length, np.ones(n, bool), bitmap.value)
+                    if len(text):
+                        yield pa.RecordBatch.from_arrays(
+                            [rows.take(pa.array(first + text)), pa.nulls(len(text), ids.type), pa.nulls(len(text), pa.int64()),
+                             *found], columns)
+
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                         F.col(text_col).cast("string").alias("text"))
+    read = checkpointed(source.mapInArrow(run, f"row long, doc_id {dict(source.dtypes)['doc_id']}, n_words long, {WINDOW_TYPE}"))
+    shared = read.where(F.col("start").isNotNull()).select("row", *WINDOW_COLUMNS).join(windows, ["length", "print", "hash"])
+    span = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
+    hits = shared.groupBy("row").agg(
+        _covered(F.array_sort(F.collect_set(span))).alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"))
+    return read.where(F.col("start").isNull()).select("row", "doc_id", "n_words").join(hits, "row", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
