@@ -6,13 +6,13 @@ aggregates share a hash partitioning and join without another exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
 from leaguecast.functions.outcomes import round3, safe_ratio
-from leaguecast.operators.team_matches import (FEATURE_MEASURES, numbered_by_ranges, numbered_team_matches,
-                                               team_matches)
+from leaguecast.operators.team_matches import (FEATURE_MEASURES, numbered_team_matches, team_matches,
+                                               team_season_window, with_matchday)
 
 FEATURE_COLUMNS = (
     "matches_played", "current_points", "goals_scored", "goals_conceded", "goal_difference",
@@ -190,44 +190,27 @@ def prediction_rows(design: DataFrame) -> DataFrame:
 
 
 def features_at_every_cutoff(tm: DataFrame, max_cutoff: int = 38, form_window: int = 5) -> DataFrame:
-    """Features of every team-season at each cutoff 1..max_cutoff, without a whole-season window.
-
-    ``tm`` holds each line once. Running totals over the matchday order come from
-    range blocks (see ``ordered.ordered_blocks``), so no task holds a whole
-    team-season. Form over the last ``form_window`` matches is the difference of
-    running points totals ``form_window`` matches apart, found by an equi-join on
-    (team-season, matchday). Each row stands for the cutoff equal to its
-    matchday; a team's last row also stands for every later cutoff.
+    """Features of every team-season at each cutoff 1..max_cutoff, as running aggregates.
+
+    ``tm`` holds each line once. Every executor keeps a team-season's first
+    ``max_cutoff`` matches before the shuffle, so the running windows see no more
+    than that many rows per team-season. Each row stands for the cutoff equal to
+    its matchday; a team's last row also stands for every later cutoff.
     """
+    first = with_matchday(tm).where(F.col("matchday") <= max_cutoff)
+    so_far = team_season_window().orderBy("matchday").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = team_season_window().orderBy("matchday").rowsBetween(1 - form_window, Window.currentRow)
     odds = F.col("avg_close_win_odds")
-    prepared = tm.withColumns({"_implied": F.when(odds != 0, 1.0 / odds),
-                               "_implied_n": F.when(odds != 0, F.lit(1)).otherwise(F.lit(0))})
-    sums = ("points", "goals_scored", "goals_conceded", "_implied", "_implied_n")
-    rows, blocks = numbered_by_ranges(prepared, max_cutoff, sums=sums, keep=())
-    keys = blocks.keys
-    running = rows.select(
-        *TEAM_SEASON_KEYS, *keys, "matchday", "team_rows",
-        blocks.running_sum("points").alias("cum_points"),
-        (blocks.running_sum("goals_scored") - blocks.running_sum("goals_conceded")).alias("goal_difference"),
-        blocks.running_sum("_implied").alias("cum_implied"),
-        blocks.running_sum("_implied_n").alias("cum_implied_n"))
-    earlier = running.select(*keys, (F.col("matchday") + form_window).alias("matchday"),
-                             F.col("cum_points").alias("cum_points_before"))
-    joined = running.join(earlier, [*keys, "matchday"], "left")
     m = F.col("matchday")
-    form = (F.col("cum_points") - F.coalesce(F.col("cum_points_before"), F.lit(0))) / F.least(m, F.lit(form_window))
-    features = joined.select(
-        *TEAM_SEASON_KEYS, m.alias("matchday"), F.col("team_rows"),
+    features = first.select(
+        *TEAM_SEASON_KEYS, m, F.count(F.lit(1)).over(team_season_window()).alias("counted"),
         m.cast("long").alias("matches_played"),
-        F.col("cum_points").cast("long").alias("current_points"),
-        F.col("goal_difference").cast("long").alias("goal_difference"),
-        round3(F.col("cum_points") / m).alias("points_per_game"),
-        round3(form).alias(form_column(form_window)),
-        round3(F.try_divide(F.col("cum_implied"), F.col("cum_implied_n"))).alias("avg_implied_win_prob"))
-    n = F.col("team_rows")
-    cutoffs = (F.when(m > max_cutoff, F.array().cast("array<int>"))
-               .when(m == n, F.sequence(m.cast("int"), F.lit(max_cutoff)))
-               .otherwise(F.array(m.cast("int"))))
+        F.sum("points").over(so_far).cast("long").alias("current_points"),
+        (F.sum("goals_scored").over(so_far) - F.sum("goals_conceded").over(so_far)).cast("long").alias("goal_difference"),
+        round3(F.avg("points").over(so_far)).alias("points_per_game"),
+        round3(F.avg("points").over(latest)).alias(form_column(form_window)),
+        round3(F.avg(F.when(odds != 0, 1.0 / odds)).over(so_far)).alias("avg_implied_win_prob"))
+    cutoffs = F.when(m == F.col("counted"), F.sequence(m, F.lit(max_cutoff))).otherwise(F.array(m))
     return features.select(*TEAM_SEASON_KEYS, F.explode(cutoffs).alias("cutoff"), "matches_played",
                            "current_points", "goal_difference", "points_per_game", form_column(form_window),
                            "avg_implied_win_prob")

@@ -16,7 +16,7 @@ from leaguecast.functions.names import normalise_person
 from leaguecast.functions.outcomes import RESULT_CODES, safe_ratio
 from leaguecast.operators.joins import join_with_nulls
 from leaguecast.operators.ordered import ordered_blocks, with_rank
-from leaguecast.operators.team_matches import numbered_by_ranges
+from leaguecast.operators.team_matches import latest_first_order, numbered_by_ranges, team_season_window
 
 
 def decided(staged: DataFrame) -> DataFrame:
@@ -276,18 +276,19 @@ def unbeaten_runs(tm: DataFrame, cutoff: int) -> DataFrame:
                        F.col("longest_winless").cast("int").alias("longest_winless"))
 
 
-def current_form_table(numbered: DataFrame, last: int = 6) -> DataFrame:
+def current_form_table(tm: DataFrame, last: int = 6) -> DataFrame:
     """Points and results of each team's ``last`` latest matches, ranked within division.
 
-    ``numbered`` carries matchday and ``team_rows`` (see ``numbered_by_ranges``);
-    the collected list holds at most ``last`` entries per team.
+    ``tm`` holds each line once. Matches are numbered latest first, so every
+    executor keeps at most ``last`` per team before the shuffle.
     """
-    recent = numbered.where(F.col("team_rows") - F.col("matchday") < last)
+    age = F.row_number().over(team_season_window().orderBy(*latest_first_order()))
+    recent = tm.withColumn("age", age).where(F.col("age") <= last)
     letter = (F.when(F.col("win") == 1, "W").when(F.col("draw") == 1, "D")
               .when(F.col("loss") == 1, "L").otherwise("?"))
     form = recent.groupBy(*TEAM_SEASON_KEYS).agg(
         F.sum("points").cast("long").alias("form_points"),
-        F.array_sort(F.collect_list(F.struct(F.col("matchday"), letter.alias("letter")))).alias("seq"))
+        F.array_sort(F.collect_list(F.struct((-F.col("age")).alias("age"), letter.alias("letter")))).alias("seq"))
     form = form.select("div", "team", "form_points",
                        F.array_join(F.transform("seq", lambda x: x["letter"]), "").alias("form_string"))
     return with_rank(form, ("div",), [F.desc("form_points"), F.asc_nulls_last("team")], "form_position")

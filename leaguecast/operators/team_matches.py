@@ -97,6 +97,12 @@ def matchday_order() -> list[Column]:
             F.col("opponent").asc_nulls_first(), F.col("file_id").asc(), F.col("line_no").asc()]
 
 
+def latest_first_order() -> list[Column]:
+    """The matchday order backwards."""
+    return [F.col("match_date").desc_nulls_last(), F.col("is_home").asc(),
+            F.col("opponent").desc_nulls_last(), F.col("file_id").desc(), F.col("line_no").desc()]
+
+
 def with_matchday(tm: DataFrame) -> DataFrame:
     """Number each team's matches 1, 2, ... within (div, season, team) in date order."""
     return tm.withColumn("matchday", F.row_number().over(team_season_window().orderBy(*matchday_order())))

@@ -9,7 +9,7 @@ from leaguecast.config import DEFAULT, ForecastConfig
 from leaguecast.operators import features as feat
 from leaguecast.operators import reports
 from leaguecast.operators.staging import staged_matches
-from leaguecast.operators.team_matches import numbered_by_ranges, team_matches
+from leaguecast.operators.team_matches import team_matches
 from leaguecast.plans.reference_sql import FEATURE_CTES, STAGED_CTES, TEAM_MATCH_CTES, with_ctes
 from leaguecast.plans.standings import load_staged, staged_for
 from leaguecast.sources.tables import read_raw
@@ -276,9 +276,7 @@ def current_form_table(spark: SparkSession, base_dir: str, cfg: ForecastConfig =
                        last: int = 6) -> DataFrame:
     """Form table of the season in progress: points from each team's six latest matches."""
     staged = staged_for(spark, base_dir).where(F.col("season") == cfg.prediction_season)
-    numbered, _ = numbered_by_ranges(team_matches(staged, ()), cfg.cutoff,
-                                     keep=("win", "draw", "loss", "points"))
-    return reports.current_form_table(numbered, last)
+    return reports.current_form_table(team_matches(staged, ()), last)
 
 
 CURRENT_FORM_TABLE_SQL = with_ctes(TEAM_MATCH_CTES, """,
