@@ -37,6 +37,12 @@ def test_cutoff_features_limit_each_team_season_before_the_shuffle(spark):
     assert limits[0] < exchanges[0] < limits[1]
 
 
+def test_features_at_every_cutoff_limit_rows_before_the_shuffle(spark):
+    text = plan_text(standings.features_at_every_cutoff(spark, scale_dir("sf0.01")))
+    assert text.count("WindowGroupLimit") == 2
+    assert "Scan ExistingRDD" not in text
+
+
 def _features(spark):
     from leaguecast.operators import features as feat
     from leaguecast.operators.team_matches import FEATURE_MEASURES
