@@ -27,6 +27,13 @@ def as_odds(c: Column) -> Column:
     return c.try_cast("double")
 
 
+def as_odds_strict(c: Column, name: str = "odds") -> Column:
+    """Decimal odds text to double; NULL stays NULL; any other text fails the job."""
+    good = c.isNull() | c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(good, c.try_cast("double")).otherwise(
+        F.raise_error(F.concat(F.lit(f"not a number in {name}: "), c)))
+
+
 def parse_match_date(c: Column) -> Column:
     """Parse dd/mm/yy, dd/mm/yyyy or yyyy-mm-dd; anything else is NULL.
 

@@ -152,18 +152,44 @@ def split_quarantine(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.where(F.col("reason").isNotNull()), flagged.where(F.col("reason").isNull()).drop("reason")
 
 
-def correction_audit(season_files: DataFrame, match_rows: DataFrame) -> DataFrame:
-    """Audited values that changed between consecutive loads of the same file."""
-    # Loads of a file name numbered in load order by range blocks, then each
-    # paired with the one before it by an equi-join, so no task holds every load
-    # of one file name.
+def successive_loads(season_files: DataFrame) -> DataFrame:
+    """Each load that has an earlier load of its file name, with the one just before it.
+
+    Loads are numbered in load order by range blocks and then paired by an
+    equi-join, so no task holds every load of one file name.
+    """
     blocks = ordered_blocks(season_files.select("file_name", "file_id", "loaded_at"), ("file_name",),
                             [F.col("loaded_at").asc(), F.col("file_id").asc()])
     numbered = blocks.rows.select("file_name", "file_id", blocks.position().alias("load_no"))
     before = numbered.select("file_name", F.col("file_id").alias("old_file_id"),
                              (F.col("load_no") + 1).alias("load_no"))
-    pairs = (numbered.join(before, ["file_name", "load_no"])
-             .select("file_name", F.col("file_id").alias("new_file_id"), "old_file_id"))
+    return (numbered.join(before, ["file_name", "load_no"])
+            .select("file_name", F.col("file_id").alias("new_file_id"), "old_file_id"))
+
+
+def identical_reloads(season_files: DataFrame, match_rows: DataFrame) -> DataFrame:
+    """Whether each reload holds the same lines, with the same text, as the load before it.
+
+    Lines are hashed where they are read, copies of a line are dropped, and a load
+    is known by its number of lines and 128 bits over their hashes. NULL and empty
+    text differ.
+    """
+    text = [F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in value_columns(match_rows)]
+    lines = match_rows.select("file_id", "line_no", *[
+        F.xxhash64(F.lit(i), "line_no", *text).alias(f"h{i}") for i in (0, 1)]).distinct()
+    content = lines.groupBy("file_id").agg(F.struct(
+        F.count(F.lit(1)).alias("lines"), F.bit_xor("h0").alias("h0"), F.bit_xor("h1").alias("h1")).alias("content"))
+    pairs = successive_loads(season_files)
+    new = content.select(F.col("file_id").alias("new_file_id"), F.col("content").alias("new"))
+    old = content.select(F.col("file_id").alias("old_file_id"), F.col("content").alias("old"))
+    return pairs.join(new, "new_file_id", "left").join(old, "old_file_id", "left").select(
+        F.col("new_file_id").alias("file_id"), "file_name", F.col("old_file_id").alias("previous_file_id"),
+        F.col("new").eqNullSafe(F.col("old")).alias("same_content"))
+
+
+def correction_audit(season_files: DataFrame, match_rows: DataFrame) -> DataFrame:
+    """Audited values that changed between consecutive loads of the same file."""
+    pairs = successive_loads(season_files)
     match = ("home_team", "away_team", "date")
     first_line = (match_rows.where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
                                    & F.col("date").isNotNull())

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaguecast.functions.casts import (as_count, as_count_lenient, as_odds, parse_match_date,
-                                        season_code, season_from_code)
+from leaguecast.functions.casts import (as_count, as_count_lenient, as_odds, as_odds_strict,
+                                        parse_match_date, season_code, season_from_code)
 
 # Strict integer counts: raw column and staged name.
 COUNT_COLUMNS = (
@@ -146,6 +146,18 @@ def staged_matches(match_rows: DataFrame, season_files: DataFrame,
     return stage_rows(current_rows(match_rows, season_files, raw_columns_for(columns)), columns, dedupe)
 
 
+def staged_odds(match_rows: DataFrame, season_files: DataFrame) -> DataFrame:
+    """All twelve odds columns of every staged match; text that is no number fails the job.
+
+    The last filter is always true. It makes every odds column be read, also where
+    a caller goes on with some of them only.
+    """
+    rows = current_rows(match_rows, season_files, raw_columns_for([name for _, name in ODDS_COLUMNS]))
+    odds = rows.where(~is_blank()).select(
+        "file_id", "line_no", *[as_odds_strict(F.col(raw), raw).alias(name) for raw, name in ODDS_COLUMNS]).distinct()
+    return odds.where(F.xxhash64(*[name for _, name in ODDS_COLUMNS]) >= -(1 << 63))
+
+
 def with_file_season(rows: DataFrame) -> DataFrame:
     """Add ``file_season`` from a ``file_name`` column the rows carry."""
     return rows.withColumn("file_season", season_from_code(season_code(F.col("file_name"))))

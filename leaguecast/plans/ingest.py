@@ -101,6 +101,27 @@ FROM counted
 """
 
 
+def identical_reloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reloads that brought nothing new, so that later layers need not be rebuilt for them."""
+    raw = read_raw(spark, base_dir)
+    return loads.identical_reloads(raw.season_files, raw.match_rows)
+
+
+IDENTICAL_RELOADS_SQL = """
+WITH content AS (
+  SELECT file_id, list(line ORDER BY line_no) AS lines
+  FROM (SELECT DISTINCT file_id, line_no, regexp_replace(CAST(to_json(m) AS VARCHAR), '"file_id":[0-9]+,', '') AS line FROM match_rows m)
+  GROUP BY file_id
+),
+loads AS (
+  SELECT file_id, file_name, lag(file_id) OVER (PARTITION BY file_name ORDER BY loaded_at, file_id) AS previous_file_id
+  FROM season_files
+)
+SELECT l.file_id, l.file_name, l.previous_file_id, a.lines IS NOT DISTINCT FROM b.lines AS same_content
+FROM loads l LEFT JOIN content a ON a.file_id = l.file_id LEFT JOIN content b ON b.file_id = l.previous_file_id
+WHERE l.previous_file_id IS NOT NULL"""
+
+
 def header_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each raw column first and last appeared in each division's files."""
     return loads.header_drift(read_raw(spark, base_dir).season_files)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
 from leaguecast.operators import features as feat
-from leaguecast.operators.staging import COUNT_COLUMNS, staged_matches as stage
+from leaguecast.operators.staging import COUNT_COLUMNS, ODDS_COLUMNS, staged_matches as stage, staged_odds as strict_odds
 from leaguecast.operators.standings import (leader_by_matchday as leaders, league_table,
-                                            points_progression as progression_by_ranges,
+                                            order_standings, points_progression as progression_by_ranges,
                                             with_table_position)
 from leaguecast.operators.team_matches import (FEATURE_MEASURES, TEAM_MATCH_MEASURES, numbered_by_ranges,
                                                staged_columns_for, team_matches as both_sides)
@@ -61,6 +61,15 @@ def staged_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 STAGED_MATCHES_SQL = with_ctes(STAGED_CTES, "SELECT " + ", ".join(STAGED_MATCHES_COLUMNS) + " FROM staged")
 
 
+def staged_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All twelve odds columns of the staged matches; text that is no number stops the job."""
+    raw = read_raw(spark, base_dir)
+    return strict_odds(raw.match_rows, raw.season_files)
+
+
+STAGED_ODDS_SQL = with_ctes(STAGED_CTES, "SELECT file_id, line_no, " + ", ".join(n for _, n in ODDS_COLUMNS) + " FROM staged")
+
+
 TEAM_MATCHES_COLUMNS = ("file_id", "line_no", "is_home", "div", "season", "match_date", "team",
                         "opponent", "goals_scored", "goals_conceded", "points", "win", "draw",
                         "loss", "shots", "shots_on_target", "avg_close_win_odds")
@@ -145,6 +154,20 @@ SELECT div, season, team,
 FROM features""")
 
 
+def ordered_standings(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """All divisions' standings at the cutoff as one numbered list: season by season, best start first."""
+    features = feat.team_season_features(staged_for(spark, base_dir, FEATURE_MEASURES), cfg)
+    standings = features.select("season", "div", "team", "current_points")
+    return order_standings(standings, ties=("div", "team")).select(
+        F.col("place").cast("long").alias("place"), "season", "div", "team", "current_points")
+
+
+ORDERED_STANDINGS_SQL = with_ctes(FEATURE_CTES, """
+SELECT row_number() OVER (ORDER BY season ASC NULLS FIRST, current_points DESC, div ASC NULLS FIRST,
+    team ASC NULLS FIRST) AS place, season, div, team, current_points
+FROM features""")
+
+
 def final_league_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every division's full-season table with positions; the season in progress as it stands."""
     table = league_table(both_sides(staged_for(spark, base_dir), ()))

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, run_reference, scale_dir, spark_rows
 
-PLAN_MODULES = ("ingest", "standings", "reports", "market", "modelling")
+PLAN_MODULES = ("ingest", "standings", "reports", "market", "modelling", "fixtures")
 
 
 def _jobs():
