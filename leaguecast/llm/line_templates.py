@@ -3,9 +3,10 @@
 Lines are parsed by a tree of fixed depth, as log messages are: first by their
 number of tokens, then by their leading tokens. Fields that hold digits count as
 variable from the start. In a leaf that many documents reach, the commonest line
-is the template; a line that agrees with it in enough fields belongs to it, and
-the fields that differ are variable too. A template that enough documents carry
-is boilerplate: its lines are dropped everywhere but in the first document.
+is the template; a line that agrees with it in enough fields, and in most of those
+after the leading ones, belongs to it, and the fields that differ are variable
+too. A template that enough documents carry is boilerplate: its lines are dropped
+everywhere but in the first document.
 """
 
 from __future__ import annotations
@@ -33,14 +34,25 @@ def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     reached = checkpointed(lines.join(leaves.select("leaf"), "leaf"))
     commonest = reached.groupBy("leaf", "masked").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf").agg(
         F.max(F.struct("n", "masked"))["masked"].alias("template"))
-    agree = F.aggregate(F.zip_with(fields, F.split("template", " "), lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-    alike = reached.join(commonest, "leaf").where(agree >= F.size(fields) * min_agreement).select(
+    alike = reached.join(commonest, "leaf").where(_agrees(depth, min_agreement)).select(
         "leaf", "doc_id", "line_no", "template")
     spread = alike.groupBy("leaf", "doc_id").agg(F.lit(1).alias("one")).groupBy("leaf").agg(
         F.count("one").alias("documents"), F.min("doc_id").alias("first_id")).where(F.col("documents") >= min_documents)
     return alike.join(spread, "leaf").where(~F.col("doc_id").eqNullSafe(F.col("first_id"))).select("doc_id", "line_no", "template")
 
 
+def _agrees(depth: int, min_agreement: float) -> Column:
+    """Whether ``masked`` and ``template``, lines of one leaf, agree in enough fields.
+
+    All lines of a leaf share the leading fields, so more than half of the others must agree too.
+    """
+    fields = F.split("masked", " ")
+    differs = F.zip_with(fields, F.split("template", " "), lambda a, b: (a != b).cast("int"))
+    different = F.aggregate(differs, F.lit(0), lambda n, x: n + x)
+    others_agree = (different == 0) | (different * 2 < F.size(fields) - depth)
+    return others_agree & (F.size(fields) - different >= F.size(fields) * min_agreement)
+
+
 def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: float) -> DataFrame:
     """One row per document: ``doc_id, n_lines, n_dropped, dropped`` (line numbers, in order).
 
