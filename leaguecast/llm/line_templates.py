@@ -2,11 +2,12 @@
 
 Lines are parsed by a tree of fixed depth, as log messages are: first by their
 number of tokens, then by their leading tokens. Fields that hold digits count as
-variable from the start. In a leaf that many documents reach, the commonest line
-is the template; a line that agrees with it in enough fields, and in most of those
-after the leading ones, belongs to it, and the fields that differ are variable
-too. A template that enough documents carry is boilerplate: its lines are dropped
-everywhere but in the first document.
+variable from the start. In a leaf that many documents reach, every line that
+enough documents carry is a template of its own. Rarer lines belong to a template
+that they agree with in enough fields, and in most of those after the leading
+ones; the fields that differ are variable too. The commonest of the rarer lines
+serve as templates as well. A template that enough documents carry is
+boilerplate: its lines are dropped everywhere but in the first document.
 """
 
 from __future__ import annotations
@@ -31,14 +32,41 @@ def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.length(F.trim("line")) > 0).select("doc_id", "line_no", masked.alias("masked")).withColumn(
         "leaf", F.xxhash64(F.size(fields), F.slice(fields, 1, depth)))
     leaves = lines.select("leaf", "doc_id").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
-    reached = checkpointed(lines.join(leaves.select("leaf"), "leaf"))
-    commonest = reached.groupBy("leaf", "masked").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf").agg(
-        F.max(F.struct("n", "masked"))["masked"].alias("template"))
-    alike = reached.join(commonest, "leaf").where(_agrees(depth, min_agreement)).select(
-        "leaf", "doc_id", "line_no", "template")
-    spread = alike.groupBy("leaf", "doc_id").agg(F.lit(1).alias("one")).groupBy("leaf").agg(
-        F.count("one").alias("documents"), F.min("doc_id").alias("first_id")).where(F.col("documents") >= min_documents)
-    return alike.join(spread, "leaf").where(~F.col("doc_id").eqNullSafe(F.col("first_id"))).select("doc_id", "line_no", "template")
+    reached = checkpointed(lines.join(leaves.select("leaf"), "leaf").withColumn("kind", F.xxhash64("masked")))
+    carriers = reached.select("leaf", "kind", "doc_id").distinct()
+    kinds = checkpointed(reached.select("leaf", "kind", "masked").distinct().join(
+        carriers.groupBy("leaf", "kind").agg(F.count(F.lit(1)).alias("n")), ["leaf", "kind"]))
+    recurs = F.col("n") >= min_documents
+    alike = kinds.where(recurs).select("leaf", "kind", F.col("masked").alias("template")).unionByName(
+        _alike(kinds, recurs, depth, min_agreement))
+    spread = alike.join(carriers, ["leaf", "kind"]).select("leaf", "template", "doc_id").distinct().groupBy(
+        "leaf", "template").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= min_documents)
+    widest = alike.join(spread, ["leaf", "template"]).groupBy("leaf", "kind").agg(
+        F.max(F.struct("documents", "template"))["template"].alias("template"))
+    found = reached.select("leaf", "kind", "doc_id", "line_no").join(widest, ["leaf", "kind"])
+    first = found.groupBy("leaf", "template").agg(F.min("doc_id").alias("first_id"))
+    return found.join(first, ["leaf", "template"]).where(~F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
+        "doc_id", "line_no", "template")
+
+
+def _alike(kinds: DataFrame, recurs: Column, depth: int, min_agreement: float) -> DataFrame:
+    """Rows ``leaf, kind, template``: the templates that each line too rare to be one agrees with.
+
+    Of lines that agree in more than half of the fields after the leading ones, some
+    pair of neighbouring fields is equal, so only lines that share a pair are compared.
+    """
+    fields = F.split("masked", " ")
+    at = F.sequence(F.lit(depth), F.greatest(F.size(fields) - 1, F.lit(depth)), F.lit(2))
+    pairs = kinds.select("leaf", "kind", "n", F.explode(F.transform(
+        at, lambda i: F.xxhash64(i, F.get(fields, i), F.get(fields, i + 1)))).alias("pair"))
+    rare = pairs.where(~recurs)
+    commonest = rare.groupBy("leaf", "pair").agg(F.max(F.struct("n", "kind"))["kind"].alias("like"))
+    likes = pairs.where(recurs).select("leaf", "pair", F.col("kind").alias("like")).unionByName(commonest)
+    near = rare.join(likes, ["leaf", "pair"]).select("leaf", "kind", "like").distinct()
+    texts = kinds.select("leaf", "kind", "masked")
+    return near.join(texts, ["leaf", "kind"]).join(
+        texts.select("leaf", F.col("kind").alias("like"), F.col("masked").alias("template")), ["leaf", "like"]).where(
+        _agrees(depth, min_agreement)).select("leaf", "kind", "template")
 
 
 def _agrees(depth: int, min_agreement: float) -> Column:
