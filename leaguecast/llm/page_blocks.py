@@ -14,8 +14,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Tags that end an open tag of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
+#: Tags that can stand in a page's head; any other one ends it, as its end tag may be left out.
+HEAD = frozenset("head title base link meta".split())
+#: Tags whose content is not shown; without an end tag only the tag itself is passed over.
+HIDDEN = frozenset("title svg template noscript iframe".split())
+
+# Only scripts and styles run to the end of the page when they are not closed.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*?/>"
+    r"|<(noscript|iframe)\b(?:(?!<\2\b).)*?</\2\s*>|<(title|svg|template)\b.*?</\3\s*>|<[!?][^>]*>"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -57,21 +64,23 @@ def page_blocks(page: str) -> list[Block]:
             if any(tag == "a" for tag, _ in stack):
                 linked += m.start() - done
         done = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[5] or "").lower()
         if not tag:
             continue
         if tag not in INLINE:
             flush()
         elif tag == "br":
             pieces.append(" ")
-        if m[2]:
+        if m[4]:
             close(tag)
-        elif tag not in VOID:
+        elif tag not in VOID and tag not in HIDDEN:
+            if tag not in HEAD:
+                close("head")
             if tag in SELF_CLOSING and any(t == tag for t, _ in stack):
                 nested = next(t for t, _ in reversed(stack) if t == tag or t in ("ul", "ol", "table", "dl", "select"))
                 if nested == tag:
                     close(tag)
-            names = " ".join("".join(x) for x in _NAMES.findall(m[4])).lower() if m[4] else ""
+            names = " ".join("".join(x) for x in _NAMES.findall(m[6])).lower() if m[6] else ""
             stack.append((tag, (f"<{tag}>", *_WORD.findall(names))))
     pieces.append(page[done:])
     flush()
