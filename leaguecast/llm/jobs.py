@@ -7,6 +7,8 @@ rows and whole texts, and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from leaguecast.llm import (
     repeated_passages as passages,
     simhash,
     source_mixing,
+    token_alignment,
     toxicity,
 )
 from leaguecast.sources.tables import read_table
@@ -95,3 +98,15 @@ def training_chats(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every page."""
     return page_text.main_text(read_table(spark, base_dir, "pages"), page_text.train())
+
+
+def token_links(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's tokens of two tokenizers align, and how common its links between them are.
+
+    The tokenizers' files are in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(
+        read_table(spark, base_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
