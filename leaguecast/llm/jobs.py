@@ -17,6 +17,7 @@ from leaguecast.llm import (
     decontamination,
     exact_dedup,
     language_id,
+    licences,
     line_templates,
     page_text,
     repeated_passages as passages,
@@ -24,6 +25,7 @@ from leaguecast.llm import (
     source_mixing,
     token_alignment,
     toxicity,
+    whitening,
 )
 from leaguecast.sources.tables import read_table
 
@@ -110,3 +112,23 @@ def token_links(spark: SparkSession, base_dir: str, tokenizer_dir: str | None =
         read_table(spark, base_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable embedding on its first 32 whitened components, one row per component."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", whitening.integer_vector("embedding").alias("x"))
+    found = whitening.whiten(vectors)
+    both = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of")
+    return found.select("vec_id", "n", "deviation", "identity_error", both).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), "n", "deviation",
+        F.col("of.whitened").alias("whitened"), F.col("of.explained").alias("explained"), "identity_error")
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and labels of every document, and how much its notices restrict reuse."""
+    found = licences.scan_licences(read_table(spark, base_dir, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"), joined(F.col("places.label")).alias("base_labels"),
+        joined(F.col("licences")).alias("labels"), F.col("restriction").alias("score"), "expressions")
