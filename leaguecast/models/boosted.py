@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, ForecastConfig
 
-# Trees split on order only, so a value below every real input stands for
-# "missing" and lets each split send missing values their own way.
+# Trees split on order only; a value below every real input stands for
+# "missing", so missing values always go with the lowest ones.
 MISSING = -1.0e6
 
 #: Partitions of the training rows, whatever the session's settings.

@@ -12,7 +12,7 @@ from leaguecast.operators.staging import is_blank
 
 # Text shapes the loader's type detection recognises.
 INTEGER_TEXT = r"^-?\d+$"
-DECIMAL_TEXT = r"^(\d+\.?\d*|\.\d+|NaN)$"
+DECIMAL_TEXT = r"^(-?(\d+\.?\d*|\.\d+)|NaN)$"
 DATE_TEXT = r"^(\d\d/\d\d/\d\d|\d\d/\d\d/\d\d\d\d|\d\d\d\d-\d\d-\d\d)$"
 NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 

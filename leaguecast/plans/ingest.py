@@ -159,7 +159,7 @@ WITH vals AS (
 shapes AS (
   SELECT file_id, col, count(v) AS n,
     count(*) FILTER (WHERE regexp_full_match(v, '-?\d+')) AS ints,
-    count(*) FILTER (WHERE regexp_full_match(v, '(\d+\.?\d*|\.\d+|NaN)')) AS decs,
+    count(*) FILTER (WHERE regexp_full_match(v, '(-?(\d+\.?\d*|\.\d+)|NaN)')) AS decs,
     count(*) FILTER (WHERE regexp_full_match(v, '(\d\d/\d\d/\d\d|\d\d/\d\d/\d\d\d\d|\d\d\d\d-\d\d-\d\d)')) AS dates
   FROM vals GROUP BY file_id, col
 ),

@@ -45,13 +45,11 @@ def design(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) ->
     return feat.design_matrix(spine(spark, base_dir, cfg)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-DESIGN_MATRIX_COLUMNS = ("div", "season", "team", "is_prediction_row", "final_points", "gd_per_game",
-                         "home_ppg", "away_ppg", "points_per_game", "matches_played", "current_points",
-                         "avg_implied_win_prob")
+DESIGN_MATRIX_COLUMNS = (*TEAM_SEASON_KEYS, "is_prediction_row", "final_points", *TREE_INPUTS)
 
 
 def design_matrix(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Model inputs and label per spine row, with the per-game rates the models add."""
+    """All 14 model inputs and the label per spine row, with the per-game rates the models add."""
     return feat.design_matrix(spine(spark, base_dir, cfg)).select(*DESIGN_MATRIX_COLUMNS)
 
 

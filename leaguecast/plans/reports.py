@@ -314,7 +314,7 @@ per_ref AS (
 )
 SELECT r.referee, r.div, r.matches, r.home_win_share, d.division_home_win_share,
   r.home_win_share - d.division_home_win_share AS home_win_share_gap, r.avg_home_yellow, r.avg_away_yellow
-FROM per_ref r JOIN per_div d USING (div)""")
+FROM per_ref r JOIN per_div d ON r.div IS NOT DISTINCT FROM d.div""")
 
 
 def rolling_venue_form(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:

@@ -105,3 +105,28 @@ def test_clashing_header_names_stay_distinct(spark):
     files = spark.createDataFrame([(1, header)], "file_id long, header array<string>")
     names = [r["clean_name"] for r in sanitize_headers(files).orderBy("position").collect()]
     assert names == clean_header_names(header) == ["a", "a_2", "a_2_2", "a_3", "as_"]
+
+
+def test_headers_keep_their_columns_in_any_order(spark, tmp_path):
+    """Made-up season files with clashing, repeated and quoted headers; the second load brings the sign first seen later."""
+    from leaguecast.sources.season_files import added_values, table_columns, under_header
+    files = {1: ['Div,"X>2.5",Note,Note,"Odds, best",Season', 'E0,1.9,a,b,"2,1",2024/2025'],
+             2: ['Div,X<2.5,Note,fthg', 'E0,2.1,c,9'], 3: ['"Odds, best",X<2.5,X>2.5,FTHG,Div', '7,,8,3,E1']}
+    for order in ((1, 2, 3), (3, 2, 1)):
+        folder = tmp_path / "".join(map(str, order))
+        table = f"clash_{tmp_path.name}_{folder.name}"
+        for load in order:
+            (folder / str(load)).mkdir(parents=True)
+            (folder / str(load) / "e0_2425.csv").write_text("\n".join(files[load]) + "\n")
+            os.utime(folder / str(load) / "e0_2425.csv", (10**9 - load * 10**7, 10**9 - load * 10**7))
+            before = dict(table_columns(spark, table))
+            loaded = append_season_files(spark, f"file:{folder}", table)
+            assert before.items() <= table_columns(spark, table).items()
+        columns = table_columns(spark, table)
+        value = lambda header, repeat=1: under_header(columns, header, repeat)
+        rows = loaded.select("file_id", value("X>2.5"), value("X<2.5"), value("Note"), value("Note", 2), value("Odds, best"),
+                             value("fthg"), "fthg", "season", value("never")).collect()
+        assert sorted(map(tuple, rows)) == [
+            (1, "1.9", None, "a", "b", "2,1", None, None, "2024/2025", None), (2, None, "2.1", "c", None, None, "9", None, None, None),
+            (3, "8", None, None, None, "7", None, "3", None, None)]
+        assert added_values(loaded, columns).count() == 9
