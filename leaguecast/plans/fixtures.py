@@ -1,11 +1,11 @@
-"""Jobs about single matches: records before a match and the opponents still to come."""
+"""Jobs about single matches: records and ratings before a match, and the opponents still to come."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leaguecast.config import DEFAULT, ForecastConfig
-from leaguecast.operators import fixtures
+from leaguecast.operators import fixtures, ratings
 from leaguecast.plans.reference_sql import TEAM_MATCH_CTES, with_ctes
 from leaguecast.plans.standings import staged_for
 from leaguecast.sources.tables import read_table
@@ -65,3 +65,8 @@ SELECT s.file_name, s.season, s.team, count(u.team) AS matches_left,
   count(*) FILTER (WHERE u.is_home = 1) AS home_left, avg(u.ppg) AS opponents_ppg
 FROM strength s LEFT JOIN unplayed u ON s.file_name = u.file_name AND s.team = u.team
 GROUP BY s.file_name, s.season, s.team""")
+
+
+def elo_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every team's rating within its division before and after each matchday, carried across seasons."""
+    return ratings.elo_ratings(staged_for(spark, base_dir))
