@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
 from leaguecast.functions.outcomes import round3, safe_ratio
+from leaguecast.operators.joins import join_with_nulls
 from leaguecast.operators.team_matches import (FEATURE_MEASURES, numbered_team_matches, team_matches,
                                                team_season_window, with_matchday)
 
@@ -107,21 +108,19 @@ def prediction_flag(cfg: ForecastConfig = DEFAULT) -> Column:
     return F.col("season").eqNullSafe(cfg.prediction_season)
 
 
-def features_with_labels(staged: DataFrame, cfg: ForecastConfig = DEFAULT,
-                         label_staged: DataFrame | None = None) -> DataFrame:
+def features_with_labels(staged: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Features at the cutoff and full-season labels of every team-season.
 
     ``staged`` must hold each line once. Features keep at most ``cutoff`` rows per
     team-season on every executor before their shuffle; labels are partial sums.
-    Both come out hash-partitioned on the team-season keys, so the left join adds
-    no exchange. ``label_staged`` may be a narrower staged frame (keys, goals and
-    result) for the labels, which keeps their side of the work small. NULL keys
-    match nothing and get NULL labels.
+    Both read the same staged rows, so Spark scans and de-duplicates them once and
+    reuses that shuffle. NULL keys match nothing and get NULL labels; the join itself
+    treats them as values, as Spark would otherwise drop them while scanning for the
+    labels and could no longer share the scan.
     """
-    features = team_season_features(staged, cfg)
-    labels = final_standings(staged if label_staged is None else label_staged, cfg)
-    joined = features.join(labels, list(TEAM_SEASON_KEYS), "left")
-    return joined.select(*TEAM_SEASON_KEYS, *feature_columns(cfg), *LABEL_COLUMNS)
+    joined = join_with_nulls(team_season_features(staged, cfg), final_standings(staged, cfg), TEAM_SEASON_KEYS, "left")
+    known = F.concat(*TEAM_SEASON_KEYS).isNotNull()
+    return joined.select(*TEAM_SEASON_KEYS, *feature_columns(cfg), *[F.when(known, F.col(c)).alias(c) for c in LABEL_COLUMNS])
 
 
 def spine_columns(cfg: ForecastConfig = DEFAULT) -> list[str]:
@@ -135,10 +134,9 @@ def keep_eligible(df: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     return df.where(F.col("matches_played").between(cfg.min_matches, cfg.cutoff))
 
 
-def training_spine(staged: DataFrame, cfg: ForecastConfig = DEFAULT,
-                   label_staged: DataFrame | None = None) -> DataFrame:
+def training_spine(staged: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Eligible team-seasons with features, the prediction flag and season labels."""
-    both = keep_eligible(features_with_labels(staged, cfg, label_staged), cfg)
+    both = keep_eligible(features_with_labels(staged, cfg), cfg)
     return both.select(*TEAM_SEASON_KEYS, prediction_flag(cfg).alias("is_prediction_row"),
                        *spine_columns(cfg), *LABEL_COLUMNS)
 

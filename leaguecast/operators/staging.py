@@ -118,7 +118,8 @@ def typed_columns() -> dict[str, Column]:
     }
 
 
-def stage_rows(rows: DataFrame, columns: Sequence[str] | None = None, dedupe: bool = True) -> DataFrame:
+def stage_rows(rows: DataFrame, columns: Sequence[str] | None = None, dedupe: bool = True,
+               checked: Sequence[str] = ()) -> DataFrame:
     """Type current-load rows that carry ``file_season``; blank lines dropped, copies removed.
 
     ``columns`` limits the staged columns built (file_id and line_no are always
@@ -126,12 +127,17 @@ def stage_rows(rows: DataFrame, columns: Sequence[str] | None = None, dedupe: bo
     identical, so a hash ``distinct`` over the typed columns removes the copies,
     combining them on each executor before the shuffle. Repeated matches on
     different lines are kept. With ``dedupe=False`` copies stay, for callers
-    that remove them later inside a shuffle they need anyway.
+    that remove them later inside a shuffle they need anyway. ``checked`` columns
+    are typed as well, so bad text in them fails the job, but go no further.
     """
     wanted = list(STAGED_COLUMNS) if columns is None else (
         ["file_id", "line_no"] + [c for c in columns if c not in ("file_id", "line_no")])
     typed = typed_columns()
-    staged = rows.where(~is_blank()).select(*[typed[c].alias(c) for c in wanted])
+    kept = rows.where(~is_blank())
+    if checked:
+        # Always true; it makes every checked column be read and typed.
+        kept = kept.where(F.xxhash64(*[typed[c] for c in checked]) >= -(1 << 63))
+    staged = kept.select(*[typed[c].alias(c) for c in wanted])
     return staged.distinct() if dedupe else staged
 
 
@@ -141,9 +147,10 @@ def raw_columns_for(columns: Sequence[str] | None) -> list[str]:
 
 
 def staged_matches(match_rows: DataFrame, season_files: DataFrame,
-                   columns: Sequence[str] | None = None, dedupe: bool = True) -> DataFrame:
+                   columns: Sequence[str] | None = None, dedupe: bool = True, checked: Sequence[str] = ()) -> DataFrame:
     """The staging layer: current loads, blank lines dropped, typed and renamed."""
-    return stage_rows(current_rows(match_rows, season_files, raw_columns_for(columns)), columns, dedupe)
+    read = raw_columns_for(None if columns is None else [*columns, *checked])
+    return stage_rows(current_rows(match_rows, season_files, read), columns, dedupe, checked)
 
 
 def staged_odds(match_rows: DataFrame, season_files: DataFrame) -> DataFrame:

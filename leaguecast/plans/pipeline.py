@@ -30,8 +30,7 @@ def rebuild_layers(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEF
     raw = read_raw(spark, base_dir)
     staged = publish_view(staged_matches(raw.match_rows, raw.season_files), STAGED_VIEW)
     for_features = staged_matches(raw.match_rows, raw.season_files, staged_columns_for(FEATURE_MEASURES))
-    for_labels = staged_matches(raw.match_rows, raw.season_files, staged_columns_for(()))
-    both = feat.features_with_labels(for_features, cfg, for_labels).persist(StorageLevel.MEMORY_AND_DISK)
+    both = feat.features_with_labels(for_features, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     publish_table(both.select(*TEAM_SEASON_KEYS, *feat.feature_columns(cfg)), FEATURES_TABLE)
     spine = feat.keep_eligible(both, cfg).select(
         *TEAM_SEASON_KEYS, feat.prediction_flag(cfg).alias("is_prediction_row"),

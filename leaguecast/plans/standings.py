@@ -52,10 +52,9 @@ def staged_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     strict count column holding other text than an integer fails the job.
     """
     publish_view(load_staged(spark, base_dir), STAGED_VIEW)
-    counts = [name for _, name in COUNT_COLUMNS]
-    staged = load_staged(spark, base_dir, tuple(dict.fromkeys([*STAGED_MATCHES_COLUMNS, *counts])))
-    # Always true; it makes every strict count be read, also those that are not returned.
-    return staged.where(F.xxhash64(*counts) >= -(1 << 63)).select(*STAGED_MATCHES_COLUMNS)
+    raw = read_raw(spark, base_dir)
+    return stage(raw.match_rows, raw.season_files, STAGED_MATCHES_COLUMNS, checked=[name for _, name in COUNT_COLUMNS]).select(
+        *STAGED_MATCHES_COLUMNS)
 
 
 STAGED_MATCHES_SQL = with_ctes(STAGED_CTES, "SELECT " + ", ".join(STAGED_MATCHES_COLUMNS) + " FROM staged")
@@ -126,7 +125,7 @@ TRAINING_SPINE_COLUMNS = ("div", "season", "team", "is_prediction_row", "matches
 
 
 def spine_frame(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    return feat.training_spine(staged_for(spark, base_dir, FEATURE_MEASURES), cfg, staged_for(spark, base_dir))
+    return feat.training_spine(staged_for(spark, base_dir, FEATURE_MEASURES), cfg)
 
 
 def training_spine(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:

@@ -47,3 +47,10 @@ def _features(spark):
     from leaguecast.operators import features as feat
     from leaguecast.operators.team_matches import FEATURE_MEASURES
     return feat.team_season_features(standings.staged_for(spark, scale_dir("sf0.01"), FEATURE_MEASURES))
+
+
+def test_features_and_labels_share_one_scan(spark, data_root):
+    spine = standings.spine_frame(spark, f"{data_root}/sf0.001")
+    spine.collect()
+    final = plan_text(spine).split("== Initial Plan ==")[0]
+    assert len([line for line in final.splitlines() if "FileScan parquet" in line and "fthg" in line]) == 1
