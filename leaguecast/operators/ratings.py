@@ -77,8 +77,8 @@ def rate_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield rows(settled())
 
 
-def elo_ratings(staged: DataFrame) -> DataFrame:
-    """Two rows per decided match: each side's rating before its date and after all of that day's matches.
+def rated_matches(staged: DataFrame) -> DataFrame:
+    """One row per decided match, in ``RATED``: both sides' ratings before its date and after all of that day's matches.
 
     Teams start at ``START_RATING`` in a division and keep their rating across
     seasons. Repeated matches count each time; matches without division, date,
@@ -90,10 +90,14 @@ def elo_ratings(staged: DataFrame) -> DataFrame:
     ordered = chains_of_opponents(usable).select(
         "chain", "match_date", "file_id", "line_no", "div", "home_team", "away_team", score.alias("score")).repartition(
         "chain").sortWithinPartitions("chain", "match_date", "file_id", "line_no")
-    rated = ordered.mapInArrow(rate_in_order, from_arrow_schema(RATED))
+    return ordered.mapInArrow(rate_in_order, from_arrow_schema(RATED))
+
+
+def elo_ratings(staged: DataFrame) -> DataFrame:
+    """Two rows per match of ``rated_matches``, one for each side."""
     side = lambda name, home: F.struct(
         F.lit(home).alias("is_home"), F.col(f"{name}_team").alias("team"),
         F.col(f"{name}_before").alias("rating_before"), F.col(f"{name}_after").alias("rating_after"))
     both = F.inline(F.array(side("home", 1), side("away", 0)))
-    return rated.select("file_id", "line_no", "div", "match_date", both).select(
+    return rated_matches(staged).select("file_id", "line_no", "div", "match_date", both).select(
         "file_id", "line_no", "is_home", "div", "match_date", "team", "rating_before", "rating_after")

@@ -1,11 +1,15 @@
-"""Jobs about single matches: records and ratings before a match, and the opponents still to come."""
+"""Jobs about single matches: records and ratings before a match, its likely outcome, and the opponents still to come."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, ForecastConfig
+from leaguecast.functions.casts import season_start_year
+from leaguecast.models import outcome
 from leaguecast.operators import fixtures, ratings
+from leaguecast.operators.ordered import checkpointed
 from leaguecast.plans.reference_sql import TEAM_MATCH_CTES, with_ctes
 from leaguecast.plans.standings import staged_for
 from leaguecast.sources.tables import read_table
@@ -70,3 +74,18 @@ GROUP BY s.file_name, s.season, s.team""")
 def elo_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every team's rating within its division before and after each matchday, carried across seasons."""
     return ratings.elo_ratings(staged_for(spark, base_dir))
+
+
+def match_outcome_forecast(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Chances of each outcome for every match of the current season, learned from the seasons before it.
+
+    A match's chances rest on both sides' records and ratings before its date, and on no odds.
+    """
+    staged = staged_for(spark, base_dir)
+    known = fixtures.pre_match_features(staged, cfg).where(
+        F.col("result").isin(*outcome.OUTCOMES) & (F.col("home_played") > 0) & (F.col("away_played") > 0))
+    matches = checkpointed(outcome.strength_gaps(known, ratings.rated_matches(staged)))
+    before = season_start_year(F.col("season")) < season_start_year(F.lit(cfg.prediction_season))
+    model = outcome.fit_outcomes(matches.where(before))
+    return outcome.outcome_chances(model, matches.where(F.col("season") == cfg.prediction_season)).select(
+        "file_id", "line_no", "div", "result", *outcome.CHANCES)
