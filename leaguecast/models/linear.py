@@ -107,11 +107,12 @@ def normal_equation_sums(df: DataFrame, group: Sequence[str], inputs: Sequence[s
 SUM_PREFIXES = ("n", "sy", "cnt_", "s_", "kk_", "ky_", "my_", "km_", "mm_")
 
 
-def solve_sums(r: pd.Series, p: int, min_rows: int) -> tuple[float | None, list[float], list[float]]:
+def solve_sums(r: pd.Series, p: int, min_rows: int, left_out: int | None = None
+               ) -> tuple[float | None, list[float], list[float]]:
     """(intercept, coefficients, fill values) in shifted units from one group's sums.
 
     Returns a NULL intercept when the group has fewer than ``min_rows`` rows.
-    Dropped inputs get coefficient 0; rank-deficient systems take the
+    Dropped inputs, and the one numbered ``left_out``, get coefficient 0; rank-deficient systems take the
     minimum-norm solution, whose fitted values are the unique least-squares fit.
     """
     def v(name: str) -> float:
@@ -122,7 +123,7 @@ def solve_sums(r: pd.Series, p: int, min_rows: int) -> tuple[float | None, list[
     fills = [v(f"s_{i}") / v(f"cnt_{i}") if v(f"cnt_{i}") > 0 else 0.0 for i in range(p)]
     if n < max(min_rows, 1):
         return None, [0.0] * p, fills
-    keep = [i for i in range(p) if v(f"cnt_{i}") > 0 and r[f"lo_{i}"] != r[f"hi_{i}"]]
+    keep = [i for i in range(p) if i != left_out and v(f"cnt_{i}") > 0 and r[f"lo_{i}"] != r[f"hi_{i}"]]
     m = np.array(fills)
     ybar = v("sy") / n
     coef = np.zeros(p)
@@ -200,15 +201,21 @@ def _is_additive(name: str) -> bool:
     return name in ("n", "sy") or name.startswith(("cnt_", "s_", "kk_", "ky_", "my_", "km_", "mm_"))
 
 
-def solve_walk_forward(sums: DataFrame, p: int, min_rows: int = 1) -> DataFrame:
+def solve_walk_forward(sums: DataFrame, p: int, min_rows: int = 1, left_out: Sequence[int | None] | None = None) -> DataFrame:
     """Coefficients per season from the sums of all seasons starting strictly earlier.
 
+    With ``left_out``, each season has a row for every entry of it, named in a column
+    of that name: the model without the input of that number, or with all inputs
+    (None). All of them follow from the same sums, so the rows are read once however
+    many models there are.
+
     ``sums`` has one row per season (columns ``season``, ``start_year`` and the
     sums). The season span of a league history is fixed, so all of its rows fit
     in one small pandas frame; cumulative sums over them give every season's
     training set without touching the rows again.
     """
-    schema = coefficient_schema([sums.schema["season"]])
+    tag = [T.StructField("left_out", T.IntegerType())] if left_out is not None else []
+    schema = coefficient_schema([sums.schema["season"], *tag])
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("start_year")
@@ -222,9 +229,11 @@ def solve_walk_forward(sums: DataFrame, p: int, min_rows: int = 1) -> DataFrame:
                 continue
             stats = pd.concat([before[additive].sum(skipna=True), before[lows].min(skipna=True),
                                before[highs].max(skipna=True)])
-            intercept, coef, fills = solve_sums(stats, p, min_rows)
             n = float(stats["n"])
-            out.append([row["season"], int(n), intercept, coef, fills, float(stats["sy"]) / n])
-        return pd.DataFrame(out, columns=schema.fieldNames())
+            for without in left_out or (None,):
+                intercept, coef, fills = solve_sums(stats, p, min_rows, without)
+                out.append([row["season"], *[without] * len(tag), int(n), intercept, coef, fills, float(stats["sy"]) / n])
+        # Without this type, None would turn the numbers of inputs into floats.
+        return pd.DataFrame(out, columns=schema.fieldNames()).astype({f.name: "Int32" for f in tag})
 
     return sums.withColumn("_history", F.lit(0)).groupBy("_history").applyInPandas(solve, schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguecast.config import DEFAULT, TEAM_SEASON_KEYS, ForecastConfig
@@ -353,17 +353,34 @@ def linear_fit_per_division(spark: SparkSession, base_dir: str, cfg: ForecastCon
                          "prediction")
 
 
-def season_backtest(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Walk-forward test: each completed season forecast from a fit on earlier seasons only."""
-    dm = design(spark, base_dir, cfg)
+def walk_forward_scores(dm: DataFrame, left_out: tuple[int | None, ...] | None = None) -> DataFrame:
+    """Training rows forecast from earlier seasons only; with ``left_out``, once for every entry of it.
+
+    Adds ``training_rows``, ``prediction`` and ``train_mean``, the mean label of the earlier seasons.
+    """
     train = training_rows(dm).withColumn("start_year", season_start_year(F.col("season")))
     shift = linear.centres(train, (*LINEAR_INPUTS, "final_points"))
     sums = linear.normal_equation_sums(train, ("season", "start_year"), LINEAR_INPUTS, "final_points", shift)
-    coefficients = linear.solve_walk_forward(sums, len(LINEAR_INPUTS))
+    coefficients = linear.solve_walk_forward(sums, len(LINEAR_INPUTS), left_out=left_out)
     scored = linear.score_grouped(train, coefficients, ("season",), LINEAR_INPUTS, shift)
-    scored = scored.where(F.col("intercept").isNotNull())
-    train_mean = F.col("label_mean") + F.lit(shift["final_points"])
-    return scored.groupBy("season").agg(
+    return scored.where(F.col("intercept").isNotNull()).withColumn(
+        "train_mean", F.col("label_mean") + F.lit(shift["final_points"]))
+
+
+def season_backtest(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Walk-forward test: each completed season forecast from a fit on earlier seasons only."""
+    return walk_forward_scores(design(spark, base_dir, cfg)).groupBy("season").agg(
         F.first("training_rows").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"),
         mae("final_points", "prediction").alias("mae"),
-        F.avg(F.abs(F.col("final_points") - train_mean)).alias("baseline_mae"))
+        mae("final_points", "train_mean").alias("baseline_mae"))
+
+
+def input_importance(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """How much the error on unseen seasons rises when the forecast does without each input."""
+    scored = walk_forward_scores(design(spark, base_dir, cfg), (None, *range(len(LINEAR_INPUTS))))
+    errors = scored.groupBy("left_out").agg(F.count(F.lit(1)).alias("test_rows"), mae("final_points", "prediction").alias("mae"))
+    # One row per model from here on.
+    full = F.max(F.when(F.col("left_out").isNull(), F.col("mae"))).over(Window.partitionBy())
+    name = F.array(*map(F.lit, LINEAR_INPUTS))[F.col("left_out")]
+    return errors.withColumn("full_mae", full).where(F.col("left_out").isNotNull()).select(
+        name.alias("input"), "test_rows", "full_mae", F.col("mae").alias("mae_without"), (F.col("mae") - F.col("full_mae")).alias("rise"))

@@ -110,3 +110,24 @@ def test_trees_beat_the_mean_and_a_single_tree(spark, data_root):
     assert full < one and full < baseline
     again, _ = in_sample_mae(cfg.boosted_trees)
     assert again == full
+
+
+def test_leaving_an_input_out_equals_a_fit_without_it(spark, data_root):
+    """Every model from the shared sums against numpy on the rows of earlier seasons."""
+    base = f"{data_root}/sf0.01"
+    found = {r["input"]: r for r in modelling.input_importance(spark, base).collect()}
+    assert set(found) == set(LINEAR_INPUTS)
+    backtest = modelling.season_backtest(spark, base).toPandas()
+    weighted = (backtest["mae"] * backtest["test_rows"]).sum() / backtest["test_rows"].sum()
+    assert all(r["full_mae"] == pytest.approx(weighted) and r["test_rows"] == backtest["test_rows"].sum() for r in found.values())
+    rows = training_rows(modelling.design(spark, base)).toPandas()
+    for name in ("points_per_game", "avg_implied_win_prob"):
+        kept, misses = [c for c in LINEAR_INPUTS if c != name], []
+        for season in backtest["season"]:
+            train, test = rows[rows["season"].str[:4] < season[:4]], rows[rows["season"] == season]
+            fill = train[kept].mean().fillna(0.0)
+            design = lambda some: np.column_stack([np.ones(len(some)), some[kept].fillna(fill).to_numpy(float) - fill.to_numpy()])
+            solution, *_ = np.linalg.lstsq(design(train), train["final_points"].to_numpy(float), rcond=1e-12)
+            misses += list(np.abs(design(test) @ solution - test["final_points"].to_numpy(float)))
+        assert found[name]["mae_without"] == pytest.approx(np.mean(misses), rel=1e-6)
+        assert found[name]["rise"] == pytest.approx(found[name]["mae_without"] - weighted)
