@@ -1,10 +1,13 @@
 """Incremental refresh of the training spine for the division-seasons that new loads touch.
 
-The refreshed spine lives in three append-only folders: rows recomputed by each
-refresh, the (div, season) pairs each refresh recomputed, and the last load time
-each refresh processed. Readers keep a pair's rows from the newest refresh that
+The refreshed spine lives in append-only folders: rows recomputed by each refresh,
+the (div, season) pairs each refresh recomputed, and the last load time each
+refresh processed. Readers keep a pair's rows from the newest refresh that
 touched it, so a refresh rewrites only the pairs of new loads, every other pair
 keeps its rows, and a pair left without rows reads as empty.
+
+A refresh files the match lines of new loads by season, and notes which pairs each
+load has. It then reads the seasons of the pairs it recomputes and no others.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from leaguecast.config import DEFAULT, DIV_SEASON_KEYS, ForecastConfig
 from leaguecast.operators import features as feat
 from leaguecast.operators.joins import join_with_nulls
-from leaguecast.operators.staging import latest_loads, raw_columns_for, stage_rows, with_file_season
+from leaguecast.operators.staging import is_blank, latest_loads, raw_columns_for, stage_rows, with_file_season
 from leaguecast.operators.team_matches import FEATURE_MEASURES, staged_columns_for
 from leaguecast.session import work_dir
 from leaguecast.sources.sinks import new_version
@@ -36,6 +39,14 @@ class RefreshTables:
     def rows(self) -> str:
         return f"{self.root}/rows"
 
+    @property
+    def lines(self) -> str:
+        return f"{self.root}/lines"
+
+    @property
+    def load_pairs(self) -> str:
+        return f"{self.root}/load_pairs"
+
     @property
     def touched(self) -> str:
         return f"{self.root}/touched"
@@ -67,10 +78,29 @@ def _at(t) -> F.Column:
     return F.lit(str(t)).cast("timestamp_ntz")
 
 
-def _staged_rows(match_rows: DataFrame, loads: DataFrame, columns) -> DataFrame:
-    """Staged rows of the given loads (file_id, file_name)."""
-    rows = match_rows.select(*raw_columns_for(columns)).join(loads.select("file_id", "file_name"), "file_id")
-    return stage_rows(with_file_season(rows), columns)
+SEASON_FOLDER = "season_folder"
+
+
+def file_new_lines(match_rows: DataFrame, new: DataFrame, tables: RefreshTables, columns, version: str) -> None:
+    """Add the lines of the ``new`` loads to the lines kept by season, and the loads' (div, season) pairs.
+
+    A season's folder is named with a letter in front, so that it is never read as a number.
+    """
+    season = F.coalesce("season", "file_season")
+    rows = with_file_season(match_rows.select(*raw_columns_for(columns)).join(new.select("file_id", "file_name"), "file_id"))
+    rows = rows.withColumns({"version": F.lit(version), SEASON_FOLDER: F.concat(F.lit("s"), season)})
+    rows.repartition(SEASON_FOLDER, F.pmod("file_id", F.lit(32))).write.mode("append").partitionBy(
+        "version", SEASON_FOLDER).parquet(tables.lines)
+    written = match_rows.sparkSession.read.parquet(tables.lines).where(F.col("version") == version)
+    written.where(~is_blank()).select("file_name", "div", season.alias("season")).distinct().write.mode("append").parquet(
+        tables.load_pairs)
+
+
+def lines_of_seasons(spark: SparkSession, tables: RefreshTables, pairs: DataFrame) -> DataFrame:
+    """Kept lines of the seasons in ``pairs``; a history has a few dozen seasons at most."""
+    seasons = [r["season"] for r in pairs.select("season").distinct().collect()]
+    wanted = F.coalesce(F.col(SEASON_FOLDER).isin([f"s{s}" for s in seasons if s is not None]), F.lit(None in seasons))
+    return spark.read.parquet(tables.lines).where(wanted)
 
 
 def refresh_spine(spark: SparkSession, base_dir: str, tables: RefreshTables, up_to=None,
@@ -87,13 +117,14 @@ def refresh_spine(spark: SparkSession, base_dir: str, tables: RefreshTables, up_
     if not summary["n"]:
         return 0
     columns = staged_columns_for(FEATURE_MEASURES)
+    version = new_version()
+    file_new_lines(raw.match_rows, new, tables, columns, version)
     # Pairs of every load of a file name that has a new load: the new rows and the rows they replace.
-    reloaded = loads.join(new.select("file_name").distinct(), "file_name", "left_semi")
-    pairs = _staged_rows(raw.match_rows, reloaded, columns).select(*DIV_SEASON_KEYS).distinct()
-    current = _staged_rows(raw.match_rows, latest_loads(loads), columns)
-    current = join_with_nulls(current, pairs, DIV_SEASON_KEYS, "left_semi")
+    pairs = spark.read.parquet(tables.load_pairs).join(new.select("file_name"), "file_name", "left_semi").select(
+        *DIV_SEASON_KEYS).distinct()
+    lines = lines_of_seasons(spark, tables, pairs).join(latest_loads(loads).select("file_id"), "file_id", "left_semi")
+    current = join_with_nulls(stage_rows(lines, columns), pairs, DIV_SEASON_KEYS, "left_semi")
     spine = feat.training_spine(current, cfg)
-    version = new_version()
     spine.withColumn("version", F.lit(version)).write.mode("append").parquet(tables.rows)
     pairs.withColumn("version", F.lit(version)).write.mode("append").parquet(tables.touched)
     spark.createDataFrame([(version, summary["until"])], "version string, processed_until timestamp_ntz") \

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leaguecast.plans import pipeline, refresh
 from leaguecast.sources.season_files import append_season_files, read_season_files
 from tests.compare import assert_same_rows, scale_dir, spark_rows
+from tests.test_plans import plan_text
 
 # Made-up season files: the second adds a column in the middle and ends with a blank line.
 FIRST = "Div,Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR\nTST1,10/08/24,A,B,2,0,H\nTST1,17/08/24,B,A,1,1,D\n"
@@ -59,6 +60,18 @@ def test_refresh_equals_a_full_build_and_is_idempotent(spark):
     assert_same_rows(after, full)
 
 
+def test_refresh_reads_only_the_seasons_of_new_loads(spark):
+    base = scale_dir("sf0.001")
+    tables = refresh.refresh_tables(spark, f"test_refresh_{os.urandom(4).hex()}")
+    refresh.refresh_spine(spark, base, tables)
+    pairs = spark.createDataFrame([("X", "2024/25"), ("X", None)], "div string, season string")
+    lines = refresh.lines_of_seasons(spark, tables, pairs)
+    assert {r[0] for r in lines.select(refresh.SEASON_FOLDER).distinct().collect()} == {"s2024/25"}
+    # The season is checked against the names of folders, before any file is opened.
+    scan = next(line for line in plan_text(lines).splitlines() if "PartitionFilters" in line)
+    assert refresh.SEASON_FOLDER in scan.split("PartitionFilters: [")[1].split("], ")[0]
+
+
 def test_rebuilding_layers_twice_gives_identical_tables(spark):
     from leaguecast.sources.sinks import read_published
     base = scale_dir("sf0.001")
