@@ -201,13 +201,14 @@ def _is_additive(name: str) -> bool:
     return name in ("n", "sy") or name.startswith(("cnt_", "s_", "kk_", "ky_", "my_", "km_", "mm_"))
 
 
-def solve_walk_forward(sums: DataFrame, p: int, min_rows: int = 1, left_out: Sequence[int | None] | None = None) -> DataFrame:
+def solve_walk_forward(sums: DataFrame, p: int, min_rows: int = 1, left_out: Sequence[int | None] | None = None,
+                       within: Sequence[str] = ()) -> DataFrame:
     """Coefficients per season from the sums of all seasons starting strictly earlier.
 
     With ``left_out``, each season has a row for every entry of it, named in a column
     of that name: the model without the input of that number, or with all inputs
     (None). All of them follow from the same sums, so the rows are read once however
-    many models there are.
+    many models there are. Groups named by ``within`` each have a history of their own.
 
     ``sums`` has one row per season (columns ``season``, ``start_year`` and the
     sums). The season span of a league history is fixed, so all of its rows fit
@@ -215,7 +216,7 @@ def solve_walk_forward(sums: DataFrame, p: int, min_rows: int = 1, left_out: Seq
     training set without touching the rows again.
     """
     tag = [T.StructField("left_out", T.IntegerType())] if left_out is not None else []
-    schema = coefficient_schema([sums.schema["season"], *tag])
+    schema = coefficient_schema([*[sums.schema[g] for g in within], sums.schema["season"], *tag])
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("start_year")
@@ -232,8 +233,8 @@ def solve_walk_forward(sums: DataFrame, p: int, min_rows: int = 1, left_out: Seq
             n = float(stats["n"])
             for without in left_out or (None,):
                 intercept, coef, fills = solve_sums(stats, p, min_rows, without)
-                out.append([row["season"], *[without] * len(tag), int(n), intercept, coef, fills, float(stats["sy"]) / n])
+                out.append([*[row[g] for g in within], row["season"], *[without] * len(tag), int(n), intercept, coef, fills, float(stats["sy"]) / n])
         # Without this type, None would turn the numbers of inputs into floats.
         return pd.DataFrame(out, columns=schema.fieldNames()).astype({f.name: "Int32" for f in tag})
 
-    return sums.withColumn("_history", F.lit(0)).groupBy("_history").applyInPandas(solve, schema)
+    return sums.withColumn("_history", F.lit(0)).groupBy("_history", *within).applyInPandas(solve, schema)

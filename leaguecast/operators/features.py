@@ -28,23 +28,32 @@ def form_column(n: int) -> str:
     return f"last_{n}_ppg"
 
 
-def feature_aggregates(cfg: ForecastConfig = DEFAULT) -> list[Column]:
+def feature_aggregates(cfg: ForecastConfig = DEFAULT, running: bool = False) -> list[Column]:
     """The feature aggregates of one team-season over the rows given (those up to the cutoff).
 
-    Goal difference is a difference of sums and shot accuracy a ratio of sums,
+    With ``running`` they are window expressions instead: what the aggregates would be
+    if each row, numbered by ``matchday``, were the last one given. Goal difference is a difference of sums and shot accuracy a ratio of sums,
     so a NULL score drops out of each sum separately.
     """
+    def over_rows(aggregate: Column, latest: int | None = None) -> Column:
+        start = Window.unboundedPreceding if latest is None else 1 - latest
+        frame = team_season_window().orderBy("matchday").rowsBetween(start, Window.currentRow)
+        return aggregate.over(frame) if running else aggregate
+
     def total(name: str) -> Column:
-        return F.sum(name)
+        return over_rows(F.sum(name))
 
     def mean(name: str) -> Column:
-        return round3(F.avg(name))
+        return round3(over_rows(F.avg(name)))
 
     def venue(is_home: int) -> Column:
-        return F.sum(F.when(F.col("is_home") == is_home, F.col("points")).otherwise(0))
+        return over_rows(F.sum(F.when(F.col("is_home") == is_home, F.col("points")).otherwise(0)))
+
+    def form(n: int) -> Column:
+        return over_rows(F.avg("points"), latest=n) if running else F.avg(F.when(F.col("recency") <= n, F.col("points")))
 
     aggs = [
-        F.count(F.lit(1)).alias("matches_played"),
+        over_rows(F.count(F.lit(1))).alias("matches_played"),
         total("points").alias("current_points"),
         total("goals_scored").alias("goals_scored"),
         total("goals_conceded").alias("goals_conceded"),
@@ -62,9 +71,9 @@ def feature_aggregates(cfg: ForecastConfig = DEFAULT) -> list[Column]:
         venue(0).alias("away_points"),
     ]
     for n in cfg.form_windows:
-        aggs.append(round3(F.avg(F.when(F.col("recency") <= n, F.col("points")))).alias(form_column(n)))
+        aggs.append(round3(form(n)).alias(form_column(n)))
     odds = F.col("avg_close_win_odds")
-    aggs.append(round3(F.avg(F.when(odds != 0, 1.0 / odds))).alias("avg_implied_win_prob"))
+    aggs.append(round3(over_rows(F.avg(F.when(odds != 0, 1.0 / odds)))).alias("avg_implied_win_prob"))
     return aggs
 
 
@@ -212,3 +221,16 @@ def features_at_every_cutoff(tm: DataFrame, max_cutoff: int = 38, form_window: i
     return features.select(*TEAM_SEASON_KEYS, F.explode(cutoffs).alias("cutoff"), "matches_played",
                            "current_points", "goal_difference", "points_per_game", form_column(form_window),
                            "avg_implied_win_prob")
+
+
+def inputs_after_every_match(staged: DataFrame, cfg: ForecastConfig = DEFAULT, max_cutoff: int = 38) -> DataFrame:
+    """Model inputs of every team-season after each of its first ``max_cutoff`` matches, with ``final_points``.
+
+    The row with ``matches_played`` m holds what the inputs are at a cutoff of m. As
+    everywhere, team-seasons with a NULL key have no label.
+    """
+    first = with_matchday(team_matches(staged, FEATURE_MEASURES, cfg)).where(F.col("matchday") <= max_cutoff)
+    running = first.select(*TEAM_SEASON_KEYS, *feature_aggregates(cfg, running=True))
+    labels = final_standings(staged, cfg).select(*TEAM_SEASON_KEYS, "final_points")
+    return with_per_game_rates(running).join(labels, list(TEAM_SEASON_KEYS), "left").select(
+        *TEAM_SEASON_KEYS, "final_points", *[F.col(c).cast("double").alias(c) for c in TREE_INPUTS])
