@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 #: Tags that flow within a line of text; every other tag parts blocks.
@@ -19,15 +21,83 @@ HEAD = frozenset("head title base link meta".split())
 #: Tags whose content is not shown; without an end tag only the tag itself is passed over.
 HIDDEN = frozenset("title svg template noscript iframe".split())
 
-# Only scripts and styles run to the end of the page when they are not closed.
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*?/>"
-    r"|<(noscript|iframe)\b(?:(?!<\2\b).)*?</\2\s*>|<(title|svg|template)\b.*?</\3\s*>|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
+#: Tags around a block that its path tells, from the innermost on; pages that nest deeper are broken.
+MAX_DEPTH = 256
+
+_TAG = re.compile(r"<(/?)([a-z][^\s/>]*)", re.I)
+_SPECIAL = re.compile(r"<(script|style|noscript|iframe|title|svg|template)\b", re.I)
+_QUOTE_OR_END = re.compile("[\"'>]")
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 
+class Markup:
+    """Reads a page's tags from left to right, in time that grows with its length alone.
+
+    What is looked for ahead of a tag, such as the end tag of a script, is remembered:
+    an open tag is not searched again for an end that an earlier one did not find.
+    """
+
+    def __init__(self, page: str) -> None:
+        self.page = page
+        self._ahead: dict[re.Pattern, re.Match | None] = {}
+        self._unclosed: set[int] = set()
+
+    def _next(self, pattern: str, at: int) -> re.Match | None:
+        """The next match from ``at`` on; ``at`` never goes back for a pattern."""
+        pattern = re.compile(pattern, re.I)
+        if pattern not in self._ahead or (self._ahead[pattern] and self._ahead[pattern].start() < at):
+            self._ahead[pattern] = pattern.search(self.page, at)
+        return self._ahead[pattern]
+
+    def _tag_end(self, at: int) -> int:
+        """The position after the ``>`` that ends a tag, outside quotes; 0 if there is none."""
+        mark, passed = self._next("[\"'>]", at), []
+        while mark and mark[0] != ">":
+            opening = mark.start()
+            closing = -1 if opening in self._unclosed else self.page.find(mark[0], opening + 1)
+            passed.append(opening)
+            mark = _QUOTE_OR_END.search(self.page, closing + 1) if closing >= 0 else None
+        if not mark:
+            self._unclosed.update(passed)
+            return 0
+        return mark.end()
+
+    def _hidden_end(self, at: int, kind: str) -> int:
+        """The end of content that is not shown, from its open tag at ``at``; 0 if only the tag is passed over."""
+        end = self._next(rf"</{kind}\s*>", at)
+        if kind in ("script", "style"):
+            # Only these run to the end of the page when they are not closed.
+            return end.end() if end else len(self.page)
+        if kind == "svg" and (tag_end := self._tag_end(at)) and self.page[tag_end - 2] == "/":
+            return tag_end
+        if kind in ("noscript", "iframe"):
+            again = self._next(rf"<{kind}\b", at + 1)
+            if end and again and again.start() < end.start():
+                return 0
+        return end.end() if end else 0
+
+    def __iter__(self) -> Iterator[tuple[int, int, bool, str, str]]:
+        """Every piece of markup: start, end, whether it is an end tag, the tag in lower case ('' if none), attributes."""
+        page, at = self.page, 0
+        while (at := page.find("<", at)) >= 0:
+            end, closing, tag, attributes = 0, False, "", ""
+            if page.startswith("<!--", at):
+                found = self._next("-->", at + 4)
+                end = found.end() if found else len(page)
+            elif special := _SPECIAL.match(page, at):
+                end = self._hidden_end(at, special[1].lower())
+            elif page[at + 1:at + 2] in ("!", "?"):
+                found = self._next(">", at)
+                end = found.end() if found else 0
+            if not end and (name := _TAG.match(page, at)):
+                if end := self._tag_end(name.end()):
+                    closing, tag, attributes = bool(name[1]), name[2].lower(), page[name.end():end - 1]
+            if end:
+                yield at, end, closing, tag, attributes
+            at = end or at + 1
+
+
 @dataclass
 class Block:
     """One block: its text, the tag and class words around it, and how much of it is link text."""
@@ -42,46 +112,48 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     pieces: list[str] = []
+    opened: Counter[str] = Counter()
     linked = done = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(text, tuple(w for _, words in stack for w in words), min(linked, len(text))))
+            blocks.append(Block(text, tuple(w for _, words in stack[-MAX_DEPTH:] for w in words), min(linked, len(text))))
         pieces.clear()
         linked = 0
 
     def close(tag: str) -> None:
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] == tag:
-                del stack[i:]
+        while opened[tag]:
+            last, _ = stack.pop()
+            opened[last] -= 1
+            if last == tag:
                 return
 
-    for m in _MARKUP.finditer(page):
-        if m.start() > done:
-            pieces.append(page[done:m.start()])
-            if any(tag == "a" for tag, _ in stack):
-                linked += m.start() - done
-        done = m.end()
-        tag = (m[5] or "").lower()
+    for start, end, closing, tag, attributes in Markup(page):
+        if start > done:
+            pieces.append(page[done:start])
+            if opened["a"]:
+                linked += start - done
+        done = end
         if not tag:
             continue
         if tag not in INLINE:
             flush()
         elif tag == "br":
             pieces.append(" ")
-        if m[4]:
+        if closing:
             close(tag)
         elif tag not in VOID and tag not in HIDDEN:
             if tag not in HEAD:
                 close("head")
-            if tag in SELF_CLOSING and any(t == tag for t, _ in stack):
+            if tag in SELF_CLOSING and opened[tag]:
                 nested = next(t for t, _ in reversed(stack) if t == tag or t in ("ul", "ol", "table", "dl", "select"))
                 if nested == tag:
                     close(tag)
-            names = " ".join("".join(x) for x in _NAMES.findall(m[6])).lower() if m[6] else ""
+            names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower() if attributes else ""
             stack.append((tag, (f"<{tag}>", *_WORD.findall(names))))
+            opened[tag] += 1
     pieces.append(page[done:])
     flush()
     return blocks

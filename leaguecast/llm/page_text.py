@@ -117,6 +117,9 @@ def sample_page(rng: random.Random) -> tuple[str, list[bool]]:
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
+#: Blocks, padding included, that are labelled side by side.
+CELLS_AT_ONCE = 1 << 16
+
 
 class BlockLabeller:
     """A bidirectional LSTM over block features with a logistic output."""
@@ -128,8 +131,8 @@ class BlockLabeller:
             self.weights[way] = (rng.standard_normal((FEATURES + HIDDEN, 4 * HIDDEN)) / (FEATURES + HIDDEN) ** 0.5).astype(np.float32)
         self.weights["out"] = np.zeros(2 * HIDDEN + 1, np.float32)
 
-    def _read(self, x: np.ndarray, present: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states of one direction; ``x`` is (blocks, pages, features)."""
+    def _read(self, x: np.ndarray, present: np.ndarray, w: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+        """Hidden states of one direction, and all gates if ``learning``; ``x`` is (blocks, pages, features)."""
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
         inputs, states, steps = x @ w[:FEATURES], [], []
         for t in range(len(x)):
@@ -137,15 +140,16 @@ class BlockLabeller:
             i, f, o = (_sigmoid(gates[:, k * HIDDEN:(k + 1) * HIDDEN] + (k == 1)) for k in range(3))
             g = np.tanh(gates[:, 3 * HIDDEN:])
             here = present[t][:, None]
-            steps.append((h, c, i, f, o, g, here))
+            if learning:
+                steps.append((h, c, i, f, o, g, here))
             c = np.where(here, f * c + i * g, c)
             h = np.where(here, o * np.tanh(c), h)
             states.append(h)
         return np.array(states), steps
 
-    def _both(self, x: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, list]:
-        ahead, steps = self._read(x, present, self.weights["forward"])
-        back, back_steps = self._read(x[::-1], present[::-1], self.weights["backward"])
+    def _both(self, x: np.ndarray, present: np.ndarray, learning: bool = False) -> tuple[np.ndarray, np.ndarray, list, list]:
+        ahead, steps = self._read(x, present, self.weights["forward"], learning)
+        back, back_steps = self._read(x[::-1], present[::-1], self.weights["backward"], learning)
         hidden = np.concatenate([ahead, back[::-1]], axis=2)
         out = self.weights["out"]
         return _sigmoid(hidden @ out[:-1] + out[-1]), hidden, steps, back_steps
@@ -177,7 +181,7 @@ class BlockLabeller:
             for batch in batches:
                 x, present = _stacked([p[0] for p in batch])
                 y, _ = _stacked([p[1][:, None] for p in batch])
-                p, hidden, steps, back_steps = self._both(x, present)
+                p, hidden, steps, back_steps = self._both(x, present, learning=True)
                 error = np.where(present, p - y[:, :, 0], 0) / present.sum()
                 d_hidden = error[:, :, None] * self.weights["out"][:-1]
                 gradients = {
@@ -194,15 +198,21 @@ class BlockLabeller:
         return self
 
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """For each page's feature rows, which blocks are article text."""
-        order = sorted(range(len(pages)), key=lambda i: len(pages[i]))
+        """For each page's feature rows, which blocks are article text.
+
+        Pages of about one length are read side by side, at most ``CELLS_AT_ONCE`` blocks
+        with their padding, or one longer page.
+        """
+        order = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: len(pages[i]))
         found: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
-        for at in range(0, len(order), 256):
-            some = [i for i in order[at:at + 256] if len(pages[i])]
-            if some:
-                p = self._both(*_stacked([pages[i] for i in some]))[0]
-                for column, i in enumerate(some):
-                    found[i] = p[:len(pages[i]), column] > 0.5
+        while order:
+            n = 1
+            while n < min(len(order), 256) and (n + 1) * len(pages[order[n]]) <= CELLS_AT_ONCE:
+                n += 1
+            some, order = order[:n], order[n:]
+            p = self._both(*_stacked([pages[i] for i in some]))[0]
+            for column, i in enumerate(some):
+                found[i] = p[:len(pages[i]), column] > 0.5
         return found
 
 
