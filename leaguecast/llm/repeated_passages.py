@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguecast.llm.byte_text import SliceHasher, sliding_minimum, text_chunks
+from leaguecast.operators.ordered import checkpointed, ordered_blocks
 
 MATCH_BYTES = 100
 GRAM_BYTES = 32
@@ -183,11 +184,27 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     100-byte string that also starts earlier: in a document with a smaller
     integer identifier, or earlier in the same one. Strings are judged on the
     input, not on what is left, and never cross documents. Cuts can part a
-    character, so what remains is binary. Identifiers must be unique and not
-    NULL. An empty table gives no rows; other columns are ignored.
+    character, so what remains is binary. Rows that share an identifier are separate
+    documents, one after the other in any order, and rows without one come after all
+    others: one copy of a passage stays. An empty table gives no rows; other columns
+    are ignored.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-
+    shared = source.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
+    if shared.isEmpty():
+        return _cut_repeats(source)
+    # Places in the order of identifiers tell such rows apart.
+    rows = checkpointed(source.withColumn("row", F.monotonically_increasing_id()))
+    order = [F.col("doc_id").asc_nulls_last(), F.col("row").asc()]
+    blocks = ordered_blocks(rows.select("doc_id", "row"), (), order)
+    places = checkpointed(blocks.rows.select("doc_id", "row", blocks.position().cast("long").alias("place")))
+    found = _cut_repeats(rows.join(places.select("row", "place"), "row").select(F.col("place").alias("doc_id"), "text"))
+    return found.withColumnRenamed("doc_id", "place").join(places.select("place", "doc_id"), "place").select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+
+
+def _cut_repeats(source: DataFrame) -> DataFrame:
+    """``remove_repeats`` of (doc_id, text) with identifiers that are unique and not NULL."""
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SliceHasher()
         for batch in batches:

@@ -103,6 +103,18 @@ def _make_up(decided: DataFrame, rates: DataFrame) -> DataFrame:
     return decided.join(switched, switch, "left").select("doc_id", "source", "size", taken.alias("taken"))
 
 
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """The rows with ``copy``: 1, 2, ... for equal ones, in whatever order or place they come.
+
+    Equal rows are counted first, so a row that a large share of the table repeats
+    costs one partial count per task; the counts are then spread out in blocks.
+    """
+    counted, block = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")), 1 << 16
+    blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), "copies", F.lit(block).cast("long"))))
+    last = F.least(F.col("first") + block - 1, F.col("copies"))
+    return blocks.select(*rows.columns, F.explode(F.sequence("first", last)).alias("copy"))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[int, ...] = (1, 2, 3), max_repeats: float = MAX_REPEATS, seed: int = SEED,
                 group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -114,8 +126,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     same documents and seed give the same mix. Repeated rows are separate
     documents; an empty table gives no rows; other columns are ignored.
     """
-    sizes = checkpointed(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                                     word_count(F.col(text_col)).alias("size")))
+    # Repeated rows are told apart by their copy's number, so they are dealt into groups like any other rows.
+    sizes = checkpointed(numbered_copies(docs.select(
+        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))).select(
+        F.struct("doc_id", "copy").alias("doc_id"), "source", "size"))
     item_type = ITEM.format(id=dict(sizes.dtypes)["doc_id"])
     targets = source_targets(sizes, weights, max_repeats)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -150,4 +164,4 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         rounded_docs = checkpointed(_make_up(rounded_docs, rates))
     copies = F.col("whole") + F.col("taken")
     return rounded_docs.join(rates, F.col("source").eqNullSafe(F.col("rate_source"))).select(
-        "doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+        "doc_id.doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
