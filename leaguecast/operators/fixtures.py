@@ -18,27 +18,23 @@ def two_known_teams() -> F.Column:
 def pre_match_features(staged: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Every dated match with both teams' season record over strictly earlier days.
 
-    A team's matches are summed per day before the running sums, so a window holds
-    one row per team and day, however many matches were loaded.
+    The matches of a division's season are brought together once. Both teams' records
+    and the two sides of a match are then found there, without moving rows again.
     """
+    dated = staged.where(F.col("div").isNotNull() & F.col("season").isNotNull() & F.col("match_date").isNotNull())
+    together = dated.select(
+        "file_id", "line_no", "div", "season", "match_date", "home_team", "away_team", "home_goals", "away_goals",
+        "result").repartition("div", "season")
     margin = F.col("goals_scored") - F.col("goals_conceded")
-    days = team_matches(staged, (), cfg).where(F.col("match_date").isNotNull()).groupBy(
-        *TEAM_SEASON_KEYS, "match_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("points").alias("points"), F.sum(margin).alias("margin"),
-        F.count(margin).alias("scored"))
-    earlier = Window.partitionBy(*TEAM_SEASON_KEYS).orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
-    total = {c: F.sum(c).over(earlier) for c in ("n", "points", "margin", "scored")}
-    record = days.select(
-        *TEAM_SEASON_KEYS, "match_date", F.coalesce(total["n"], F.lit(0)).alias("played"),
-        F.try_divide(total["points"], total["n"]).alias("ppg"),
-        F.try_divide(total["margin"], total["scored"]).alias("gd_per_game"))
-    matches = staged.where(F.col("match_date").isNotNull() & two_known_teams())
-    for side in ("home", "away"):
-        own = record.withColumnsRenamed({"team": f"{side}_team", **{c: f"{side}_{c}" for c in ("played", "ppg", "gd_per_game")}})
-        matches = matches.join(own, ["div", "season", f"{side}_team", "match_date"])
-    return matches.select(
-        "file_id", "line_no", "div", "season", "match_date", "home_team", "away_team", "result",
-        *[f"{side}_{c}" for side in ("home", "away") for c in ("played", "ppg", "gd_per_game")])
+    earlier = Window.partitionBy(*TEAM_SEASON_KEYS).orderBy(F.unix_date("match_date")).rangeBetween(Window.unboundedPreceding, -1)
+    played = F.count(F.lit(1)).over(earlier)
+    match = ("file_id", "line_no", "div", "season", "match_date", "home_team", "away_team", "result")
+    sides = team_matches(together, (), cfg, carry=("home_team", "away_team", "result")).select(
+        *match, "is_home", played.alias("played"), F.try_divide(F.sum("points").over(earlier), played).alias("ppg"),
+        F.try_divide(F.sum(margin).over(earlier), F.count(margin).over(earlier)).alias("gd_per_game"))
+    return sides.where(two_known_teams()).groupBy(*match).agg(*[
+        F.max(F.when(F.col("is_home") == is_home, F.col(c))).alias(f"{side}_{c}")
+        for side, is_home in (("home", 1), ("away", 0)) for c in ("played", "ppg", "gd_per_game")])
 
 
 def remaining_fixture_strength(staged: DataFrame, season_files: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
