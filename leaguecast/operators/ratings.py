@@ -38,7 +38,7 @@ def chains_of_opponents(matches: DataFrame) -> DataFrame:
     """The matches with ``chain``: equal for all teams that meet, directly or through others."""
     home, away = [F.xxhash64("div", f"{side}_team") for side in ("home", "away")]
     chains = connected_components(matches.select(home.alias("a"), away.alias("b")))
-    return matches.withColumn("node", home).join(chains.withColumnRenamed("component", "chain"), "node").drop("node")
+    return matches.withColumn("node", home).join(F.broadcast(chains.withColumnRenamed("component", "chain")), "node").drop("node")
 
 
 def rate_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,9 +9,10 @@ from leaguecast.config import DEFAULT, ForecastConfig
 from leaguecast.functions.casts import season_start_year
 from leaguecast.models import outcome
 from leaguecast.operators import fixtures, ratings
-from leaguecast.operators.ordered import checkpointed
 from leaguecast.plans.reference_sql import TEAM_MATCH_CTES, with_ctes
 from leaguecast.plans.standings import staged_for
+from leaguecast.session import table_path
+from leaguecast.sources.sinks import new_version
 from leaguecast.sources.tables import read_table
 
 
@@ -84,7 +85,10 @@ def match_outcome_forecast(spark: SparkSession, base_dir: str, cfg: ForecastConf
     staged = staged_for(spark, base_dir)
     known = fixtures.pre_match_features(staged, cfg).where(
         F.col("result").isin(*outcome.OUTCOMES) & (F.col("home_played") > 0) & (F.col("away_played") > 0))
-    matches = checkpointed(outcome.strength_gaps(known, ratings.rated_matches(staged)))
+    folder = table_path(spark, f"outcome_inputs/{new_version()}")
+    outcome.strength_gaps(known, ratings.rated_matches(staged)).select(
+        "file_id", "line_no", "div", "season", "result", *outcome.INPUTS).write.parquet(folder)
+    matches = spark.read.parquet(folder)
     before = season_start_year(F.col("season")) < season_start_year(F.lit(cfg.prediction_season))
     model = outcome.fit_outcomes(matches.where(before))
     return outcome.outcome_chances(model, matches.where(F.col("season") == cfg.prediction_season)).select(
