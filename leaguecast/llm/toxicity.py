@@ -5,9 +5,10 @@ cut into character grams, and a small set of cue grams, those that mark toxic
 documents in labelled text, is learned from document counts. A logistic model
 on how strong and how frequent a text's cues are gives the score.
 
-Training reads at most ``SAMPLE_PER_CLASS`` labelled documents of each class.
-The logistic model is fitted on one half with cues counted in the other, so it
-sees them at their worth on new text; scoring then uses the cues of both halves.
+The decoder's character model counts the characters of all documents, and the
+cues and the logistic model come from every labelled document given. The logistic
+model is fitted on one half with cues counted in the other, so it sees them at
+their worth on new text; scoring then uses the cues of both halves.
 """
 
 from __future__ import annotations
@@ -17,19 +18,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguecast.llm.byte_text import text_chunks
 from leaguecast.llm.deobfuscation import CODES, Decoder, trigram_counts
 from leaguecast.operators.ordered import checkpointed
+from leaguecast.session import table_path
+from leaguecast.sources.sinks import new_version
 
-SAMPLE_PER_CLASS = 10_000
 GRAM_BYTES = (5, 8)
 SLOTS = 1 << 21
 MAX_CUES = 5_000
 #: A cue must stand in so many toxic training documents, and beat clean ones by this log ratio.
 MIN_CUE_DOCS, MIN_CUE_WEIGHT = 4, 2.0
+#: Labelled identifiers are marked in a table of so many bits, to leave other texts out of the join with labels.
+MARKS = 1 << 26
 THRESHOLD = 0.3
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -92,14 +98,14 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(column) @ self.coefficients, -30, 30)))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Coefficients of a lightly regularised logistic regression, by Newton's steps."""
-    beta = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        curve = (x * (weight * (p * (1 - p) + 1e-6))[:, None]).T @ x + 0.1 * np.eye(len(beta))
-        beta = beta + np.linalg.solve(curve, x.T @ (weight * (y - p)) - 0.1 * beta)
-    return beta
+def _logistic(features: DataFrame, share: float, clean: int, toxic: int) -> np.ndarray:
+    """Coefficients of a lightly regularised logistic regression; classes weigh as their ``share`` of all labels asks."""
+    rows = clean + toxic
+    weight = F.when(F.col("toxic") == 1, share * rows / toxic).otherwise((1 - share) * rows / clean)
+    inputs = VectorAssembler(inputCols=["top", "total", "density"], outputCol="features").transform(
+        features.select("top", "total", "density", F.col("toxic").cast("double").alias("label"), weight.alias("weight")))
+    model = LogisticRegression(weightCol="weight", regParam=0.1 / rows, standardization=False, maxIter=100, tol=1e-9).fit(inputs)
+    return np.array([model.intercept, *model.coefficients])
 
 
 def _cues(counted: DataFrame, clean: str, toxic: str) -> tuple[np.ndarray, np.ndarray]:
@@ -113,73 +119,94 @@ def _cues(counted: DataFrame, clean: str, toxic: str) -> tuple[np.ndarray, np.nd
     return np.array([r["key"] for r in cues], np.int64), np.array([r["weight"] for r in cues], np.float32)
 
 
-def train(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit the model on labelled documents for which ``learn_from`` (on ``labels``) holds.
+def _character_counts(docs: DataFrame) -> np.ndarray:
+    """Trigram counts of all texts of ``docs``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        characters = np.zeros(CODES ** 3, np.int64)
+        for batch in batches:
+            for _, _, data, _ in text_chunks(batch.column(0)):
+                characters += trigram_counts(_LOWER[data])
+        found = np.flatnonzero(characters)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(characters[found])], ["key", "n"])
 
-    Labels other than 0 and 1 are left out. Without both classes every text
-    scores the share of toxic labels, or 0 without labels.
-    """
-    usable = labels.where(learn_from & F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).distinct()
-    sizes = {r[0]: r[1] for r in usable.groupBy("toxic").count().collect()}
-    chosen = None
-    for value in (0, 1):
-        part = usable.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class)
-        chosen = part if chosen is None else chosen.union(part)
+    characters = np.zeros(CODES ** 3)
+    for r in docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect():
+        characters[r["key"]] = r["n"]
+    return characters
+
+
+def _with_labels(docs: DataFrame, usable: DataFrame) -> DataFrame:
+    """``text, toxic, half`` of every labelled document, written once for the passes over it."""
+    mark = F.xxhash64("doc_id").bitwiseAND(F.lit(MARKS - 1))
+    marks = usable.select(mark.alias("mark")).groupBy(F.shiftright("mark", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits"))
+    likely = docs.withColumn("mark", mark).withColumn("word", F.shiftright("mark", 6)).join(F.broadcast(marks), "word").where(
+        F.expr("bit_get(bits, cast(mark & 63 as int)) = 1")).select("doc_id", "text")
     half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int")
-    # At most 2 * sample_per_class rows of two numbers each, whatever the size of the tables.
-    sample = checkpointed(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).join(
-        F.broadcast(chosen), "doc_id").select("text", "toxic", half.alias("half")))
+    folder = table_path(docs.sparkSession, f"toxicity_training/{new_version()}")
+    likely.join(usable, "doc_id").select("text", "toxic", half.alias("half")).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
 
+def _gram_counts(labelled: DataFrame) -> DataFrame:
+    """In how many documents every gram stands: ``key, clean0, toxic0`` in half 0 and ``clean1, toxic1`` in both; key ``SLOTS`` counts documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, characters, size = np.zeros((2, SLOTS), np.int64), np.zeros(CODES ** 3, np.int64), np.zeros(2, np.int64)
+        # By half and class; the last slot is the number of documents.
+        seen, last = np.zeros((2, 2, SLOTS + 1), np.int32), np.zeros(SLOTS, np.int32)
         for batch in batches:
-            toxic = batch.column(1).to_numpy(zero_copy_only=False)
-            size += np.bincount(toxic, minlength=2)
-            for first, last, data, offsets in text_chunks(batch.column(0)):
-                data = _LOWER[data]
-                characters += trigram_counts(data)
-                for owner, slot in gram_slots(data, offsets):
-                    pair = np.unique(owner.astype(np.int64) * SLOTS + slot)
-                    for value in (0, 1):
-                        seen[value] += np.bincount(pair[toxic[first + pair // SLOTS] == value] % SLOTS, minlength=SLOTS)
-        used = np.flatnonzero(seen.any(axis=0))
-        letters = np.flatnonzero(characters)
-        # Slots, then characters (numbered below zero), then the number of documents.
-        key = np.concatenate([used, -1 - letters, [SLOTS]])
-        clean = np.concatenate([seen[0, used], characters[letters], size[:1]])
-        toxic = np.concatenate([seen[1, used], np.zeros(len(letters), np.int64), size[1:]])
-        for at in range(0, len(key), 100_000):
+            toxic, half = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
+            np.add.at(seen, (half, toxic, SLOTS), 1)
+            for first, stop, data, offsets in text_chunks(batch.column(0)):
+                for owner, slot in gram_slots(_LOWER[data], offsets):
+                    edges = np.searchsorted(owner, np.arange(stop - first + 1))
+                    for text, (start, end) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist()), first):
+                        grams, at = slot[start:end], np.arange(end - start, dtype=np.int32)
+                        last[grams] = at
+                        # Every gram of the text once: where it stands last.
+                        seen[half[text], toxic[text]][grams[last[grams] == at]] += 1
+        used = np.flatnonzero(seen.any(axis=(0, 1)))
+        columns = [used, *(seen[0, :, used].T), *(seen.sum(axis=0)[:, used])]
+        for at in range(0, len(used), 100_000):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c[at:at + 100_000]) for c in (key, clean, toxic)], ["key", "clean", "toxic"])
+                [pa.array(c[at:at + 100_000].astype(np.int64)) for c in columns], ["key", "clean0", "toxic0", "clean1", "toxic1"])
 
-    by_half = [sample.where(F.col("half") == h).select("text", "toxic").coalesce(4).mapInArrow(
-        count, "key long, clean long, toxic long").withColumn("half", F.lit(h)) for h in (0, 1)]
-    counted = checkpointed(by_half[0].union(by_half[1]).groupBy("key").agg(*[
-        F.coalesce(F.sum(F.when(F.col("half") <= h, F.col(c))), F.lit(0)).alias(f"{c}{h}")
-        for c in ("clean", "toxic") for h in (0, 1)]))
-    characters = np.zeros(CODES ** 3)
-    for r in counted.where(F.col("key") < 0).collect():
-        characters[-1 - r["key"]] = r["clean1"]
-    model = ToxicityModel(characters, *_cues(counted, "clean0", "toxic0"), np.zeros(4))
+    # A task's counts are as large for few texts as for many, so there is one task a core.
+    tasks = max(8, labelled.sparkSession.sparkContext.defaultParallelism)
+    return checkpointed(labelled.coalesce(tasks).mapInArrow(
+        count, "key long, clean0 long, toxic0 long, clean1 long, toxic1 long").groupBy("key").agg(
+        *[F.sum(c).alias(c) for c in ("clean0", "toxic0", "clean1", "toxic1")]))
+
+
+def train(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic") -> ToxicityModel:
+    """Fit the model on all labelled documents for which ``learn_from`` (on ``labels``) holds.
+
+    Labels other than 0 and 1 are left out. Without both classes every text
+    scores the share of toxic labels, or 0 without labels.
+    """
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    usable = labels.where(learn_from & F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).cast(docs.schema["doc_id"].dataType).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).distinct()
+    sizes = {r[0]: r[1] for r in usable.groupBy("toxic").count().collect()}
+    labelled = _with_labels(docs, usable)
+    counted = _gram_counts(labelled)
+    model = ToxicityModel(_character_counts(docs), *_cues(counted, "clean0", "toxic0"), np.zeros(4))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = model.features(batch.column(0))
-            yield pa.RecordBatch.from_arrays([*[pa.array(c) for c in x.T], batch.column(1)], ["a", "b", "c", "d", "toxic"])
+            yield pa.RecordBatch.from_arrays([*[pa.array(c) for c in x.T[1:]], batch.column(1)], ["top", "total", "density", "toxic"])
 
-    rows = np.array([tuple(r) for r in sample.where("half = 1").select("text", "toxic").mapInArrow(
-        describe, "a double, b double, c double, d double, toxic int").collect()], np.float64).reshape(-1, 5)
-    x, y = rows[:, :4], rows[:, 4]
+    features = checkpointed(labelled.where("half = 1").select("text", "toxic").mapInArrow(
+        describe, "top double, total double, density double, toxic int"))
+    found = {r[0]: r[1] for r in features.groupBy("toxic").count().collect()}
     total = sum(sizes.values())
-    if 0 < y.sum() < len(y):
-        share = sizes[1] / total
-        model.coefficients = _logistic(x, y, np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean())))
+    share = sizes.get(1, 0) / total if total else 0.0
+    if len(found) == 2:
+        model.coefficients = _logistic(features, share, found[0], found[1])
     else:
-        share = sizes.get(1, 0) / total if total else 0.0
         model.coefficients[0] = np.log(max(share, 1e-9) / max(1 - share, 1e-9))
-    return ToxicityModel(characters, *_cues(counted, "clean1", "toxic1"), model.coefficients)
+    return ToxicityModel(model.characters, *_cues(counted, "clean1", "toxic1"), model.coefficients)
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",

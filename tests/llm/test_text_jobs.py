@@ -192,6 +192,20 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity.score(docs, empty).agg(F.max("score")).first()[0] < 0.01
 
 
+def test_the_toxicity_model_counts_all_texts(spark):
+    """Made-up texts: characters of unlabelled ones count too, and labelled ones only count once in a gram's documents."""
+    docs = spark.createDataFrame([(i, "zebra zebra" if i < 4 else "quagga") for i in range(9)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, F.lit(True))
+    expected = trigram_counts(np.frombuffer(b"zebra zebra", np.uint8)) * 4 + trigram_counts(np.frombuffer(b"quagga", np.uint8)) * 5
+    # A text's edges touch the next one's in a batch; inside the words every count is exact.
+    code = lambda word: sum((ord(c) - 96) * 28 ** p for p, c in zip((2, 1, 0), word))
+    assert [model.characters[code(w)] for w in ("zeb", "qua", "gga")] == [expected[code(w)] for w in ("zeb", "qua", "gga")] == [8, 5, 5]
+    labelled = spark.createDataFrame([("zebra zebra", 1, 0), ("zebra", 0, 1)], "text string, toxic int, half int")
+    most = toxicity._gram_counts(labelled).where(F.col("key") < toxicity.SLOTS).agg(F.max("clean1"), F.max("toxic1")).first()
+    assert tuple(most) == (1, 1)
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     letters = {"aa": "aeioklm", "bb": "aeiprst", "cc": "жзиклмн"}
