@@ -79,6 +79,15 @@ def _known(c: str) -> Column:
     return F.col(c).isNotNull()
 
 
+def gathered(df: DataFrame, group: Sequence[str], inputs: Sequence[str]) -> DataFrame:
+    """The rows in ranges of ``group``; a large group spans several ranges.
+
+    A row of sums is far wider than a row of inputs. With many groups, rows that lie
+    scattered would give a row of sums for nearly every row of inputs.
+    """
+    return df.repartitionByRange(*group, F.xxhash64(*inputs))
+
+
 def normal_equation_sums(df: DataFrame, group: Sequence[str], inputs: Sequence[str], label: str,
                          shift: dict[str, float]) -> DataFrame:
     """Per group: the sums from which mean-imputed least squares can be solved.

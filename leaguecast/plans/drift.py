@@ -26,14 +26,15 @@ def past_inputs(spark: SparkSession, base_dir: str, cfg: ForecastConfig, max_cut
     """Labelled team-seasons before the forecast one, after each number of matches."""
     rows = feat.inputs_after_every_match(staged_for(spark, base_dir, FEATURE_MEASURES), cfg, max_cutoff)
     start = season_start_year(F.col("season"))
-    return checkpointed(rows.withColumn("start_year", start).where(
-        (start < season_start_year(F.lit(cfg.prediction_season))) & F.col("final_points").isNotNull()))
+    return rows.withColumn("start_year", start).where(
+        (start < season_start_year(F.lit(cfg.prediction_season))) & F.col("final_points").isNotNull())
 
 
 def inputs_per_load(spark: SparkSession, base_dir: str, loads: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Model inputs of the forecast season's teams by each of ``loads`` (file_id, file_name) alone."""
     columns = staged_columns_for(FEATURE_MEASURES)
-    rows = read_raw(spark, base_dir).match_rows.select(*raw_columns_for(columns)).join(loads.select("file_id", "file_name"), "file_id")
+    rows = read_raw(spark, base_dir).match_rows.select(*raw_columns_for(columns)).join(
+        F.broadcast(loads.select("file_id", "file_name")), "file_id")
     staged = stage_rows(with_file_season(rows), columns).where(F.col("season") == cfg.prediction_season)
     # With the load in the season's place, every load is a season of its own.
     features = feat.team_season_features(staged.withColumn("season", F.col("file_id").cast("string")), cfg)
@@ -46,20 +47,22 @@ def forecast_drift(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEF
     """How every team's forecast final points moved from each load of the current season to the next.
 
     A team with m matches is forecast by its division's model of team-seasons after m
-    matches. All those models come from one grouped pass over earlier seasons.
+    matches. All models that a load asks for come from one grouped pass over earlier seasons.
     """
     current = season_from_code(season_code(F.col("file_name"))) == cfg.prediction_season
     by_time = Window.partitionBy("file_name").orderBy("loaded_at", "file_id")
     loads = read_raw(spark, base_dir).season_files.where(current).select(
         "file_id", "file_name", F.lag("file_id").over(by_time).alias("previous_file_id"))
-    train = past_inputs(spark, base_dir, cfg, cfg.cutoff)
-    shift = linear.centres(train, (*LINEAR_INPUTS, "final_points"))
     group = ("div", "matches")
     whole = F.col("matches_played").cast("int").alias("matches")
-    sums = linear.normal_equation_sums(train.select("*", whole), group, LINEAR_INPUTS, "final_points", shift)
+    inputs = checkpointed(inputs_per_load(spark, base_dir, loads, cfg).select("*", whole))
+    # The sums need a rough centre only, and the forecast teams are near it.
+    shift = linear.centres(inputs, LINEAR_INPUTS) | {"final_points": 0.0}
+    train = past_inputs(spark, base_dir, cfg, cfg.cutoff).select("div", whole, *LINEAR_INPUTS, "final_points").join(
+        F.broadcast(inputs.select(*group).distinct()), list(group), "left_semi")
+    sums = linear.normal_equation_sums(linear.gathered(train, group, LINEAR_INPUTS), group, LINEAR_INPUTS, "final_points", shift)
     models = linear.solve_groups(sums, group, len(LINEAR_INPUTS), MIN_TEAM_SEASONS)
-    inputs = inputs_per_load(spark, base_dir, loads, cfg)
-    scored = checkpointed(linear.score_grouped(inputs.select("*", whole), models, group, LINEAR_INPUTS, shift).select(
+    scored = checkpointed(linear.score_grouped(inputs, models, group, LINEAR_INPUTS, shift).select(
         "file_id", "div", "team", F.col("matches").cast("long").alias("matches_played"), "current_points",
         F.col("prediction").alias("forecast")))
     after = scored.join(loads.where(F.col("previous_file_id").isNotNull()), "file_id")
@@ -76,7 +79,7 @@ def accuracy_by_cutoff(spark: SparkSession, base_dir: str, cfg: ForecastConfig =
     shift = linear.centres(train, (*LINEAR_INPUTS, "final_points"))
     sums = linear.normal_equation_sums(train, ("cutoff", "season", "start_year"), LINEAR_INPUTS, "final_points", shift)
     models = linear.solve_walk_forward(sums, len(LINEAR_INPUTS), within=("cutoff",))
-    scored = linear.score_grouped(train, models, ("cutoff", "season"), LINEAR_INPUTS, shift).where(
+    scored = linear.score_grouped(train, F.broadcast(models), ("cutoff", "season"), LINEAR_INPUTS, shift).where(
         F.col("intercept").isNotNull()).withColumn("train_mean", F.col("label_mean") + F.lit(shift["final_points"]))
     return scored.groupBy("cutoff").agg(
         F.count(F.lit(1)).alias("test_rows"), mae("final_points", "prediction").alias("mae"),

@@ -346,7 +346,8 @@ def linear_fit_per_division(spark: SparkSession, base_dir: str, cfg: ForecastCon
     dm = design(spark, base_dir, cfg)
     train = training_rows(dm)
     shift = linear.centres(train, (*LINEAR_INPUTS, "final_points"))
-    sums = linear.normal_equation_sums(train, ("div",), LINEAR_INPUTS, "final_points", shift)
+    rows = linear.gathered(train.select("div", *LINEAR_INPUTS, "final_points"), ("div",), LINEAR_INPUTS)
+    sums = linear.normal_equation_sums(rows, ("div",), LINEAR_INPUTS, "final_points", shift)
     coefficients = linear.solve_groups(sums, ("div",), len(LINEAR_INPUTS), min_rows)
     scored = linear.score_grouped(prediction_rows(dm), coefficients, ("div",), LINEAR_INPUTS, shift)
     return scored.select("div", "team", F.coalesce(F.col("training_rows"), F.lit(0)).alias("training_rows"),
@@ -362,7 +363,8 @@ def walk_forward_scores(dm: DataFrame, left_out: tuple[int | None, ...] | None =
     shift = linear.centres(train, (*LINEAR_INPUTS, "final_points"))
     sums = linear.normal_equation_sums(train, ("season", "start_year"), LINEAR_INPUTS, "final_points", shift)
     coefficients = linear.solve_walk_forward(sums, len(LINEAR_INPUTS), left_out=left_out)
-    scored = linear.score_grouped(train, coefficients, ("season",), LINEAR_INPUTS, shift)
+    # A few models a season: they go to the rows, not the rows to them.
+    scored = linear.score_grouped(train, F.broadcast(coefficients), ("season",), LINEAR_INPUTS, shift)
     return scored.where(F.col("intercept").isNotNull()).withColumn(
         "train_mean", F.col("label_mean") + F.lit(shift["final_points"]))
 
