@@ -57,7 +57,8 @@ def forecast_drift(spark: SparkSession, base_dir: str, cfg: ForecastConfig = DEF
     whole = F.col("matches_played").cast("int").alias("matches")
     inputs = checkpointed(inputs_per_load(spark, base_dir, loads, cfg).select("*", whole))
     # The sums need a rough centre only, and the forecast teams are near it.
-    shift = linear.centres(inputs, LINEAR_INPUTS) | {"final_points": 0.0}
+    shift = linear.centres(inputs, LINEAR_INPUTS)
+    shift["final_points"] = cfg.season_length * shift["points_per_game"]
     train = past_inputs(spark, base_dir, cfg, cfg.cutoff).select("div", whole, *LINEAR_INPUTS, "final_points").join(
         F.broadcast(inputs.select(*group).distinct()), list(group), "left_semi")
     sums = linear.normal_equation_sums(linear.gathered(train, group, LINEAR_INPUTS), group, LINEAR_INPUTS, "final_points", shift)
