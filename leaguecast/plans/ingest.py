@@ -292,12 +292,14 @@ def duplicate_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches listed more than once among the current loads, and whether the copies agree."""
     raw = read_raw(spark, base_dir)
     staged = staged_matches(raw.match_rows, raw.season_files)
-    rest = F.struct(*[c for c in STAGED_COLUMNS if c not in ("file_id", "line_no")])
-    keyed = staged.where(F.col("match_date").isNotNull() & F.col("home_team").isNotNull()
-                         & F.col("away_team").isNotNull())
+    rest = [c for c in STAGED_COLUMNS if c not in ("file_id", "line_no", *DUPLICATE_KEYS)]
+    missing = [F.col(c).isNull() for c in rest]
+    # 128 bits stand for the other columns, which are far too wide to be moved.
+    keyed = staged.where(F.col("match_date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()).select(
+        *DUPLICATE_KEYS, *[F.xxhash64(F.lit(i), *rest, *missing).alias(f"h{i}") for i in (0, 1)])
     return (keyed.groupBy(*DUPLICATE_KEYS)
             .agg(F.count(F.lit(1)).alias("copies"),
-                 F.min(rest).eqNullSafe(F.max(rest)).alias("identical"))
+                 ((F.min("h0") == F.max("h0")) & (F.min("h1") == F.max("h1"))).alias("identical"))
             .where(F.col("copies") > 1))
 
 
