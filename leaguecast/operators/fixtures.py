@@ -42,22 +42,31 @@ def remaining_fixture_strength(staged: DataFrame, season_files: DataFrame, cfg:
 
     Every team of a file meets every other at home and away. The meetings left are
     all of them less those already played, so their number and the opponents' points
-    come from totals per file, and no list of all pairs is made.
+    come from totals per file, and no list of all pairs is made. The matches of a file
+    are brought together once; everything else is found there.
     """
-    named = staged.where(two_known_teams()).join(season_files.select("file_id", "file_name"), "file_id")
+    # One small row per file, for hundreds of matches each: the matches are not moved for it.
+    named = staged.where(two_known_teams()).join(F.broadcast(season_files.select("file_id", "file_name")), "file_id")
+    together = named.select("file_name", "file_id", "line_no", "div", "season", "match_date", "home_team", "away_team",
+                            "home_goals", "away_goals", "result").repartition("file_name")
     per_team = Window.partitionBy("file_name", "team")
-    kept = (team_matches(named, (), cfg, carry=("file_name",))
-            .withColumn("matchday", F.row_number().over(per_team.orderBy(*matchday_order())))
-            .where(F.col("matchday") <= cfg.cutoff))
+    counts = F.col("matchday") <= cfg.cutoff
     # Decimals, so that taking played meetings from the total leaves no rounding remainder.
-    strength = kept.groupBy("file_name", "team").agg(F.avg("points").cast("decimal(20,17)").alias("ppg"))
-    files = strength.groupBy("file_name").agg((F.count(F.lit(1)) - 1).alias("others"), F.sum("ppg").alias("all_ppg"))
-    met = kept.select("file_name", "team", "opponent", "is_home").distinct()
-    played = met.join(strength.withColumnRenamed("team", "opponent"), ["file_name", "opponent"]).groupBy(
-        "file_name", "team").agg(F.count(F.lit(1)).alias("met"), F.sum("is_home").alias("met_at_home"),
-                                 F.sum("ppg").alias("met_ppg"))
+    ppg = F.avg(F.when(counts, F.col("points"))).over(per_team).cast("decimal(20,17)")
+    sides = (team_matches(together, (), cfg, carry=("file_name",))
+             .withColumn("matchday", F.row_number().over(per_team.orderBy(*matchday_order())))
+             .select("file_name", "file_id", "line_no", "team", "opponent", "is_home", counts.alias("counts"), ppg.alias("ppg")))
+    match = Window.partitionBy("file_name", "file_id", "line_no")
+    other = F.sum("ppg").over(match) - F.col("ppg")
+    met = sides.withColumn("opponent_ppg", other.cast("decimal(20,17)")).where("counts").groupBy(
+        "file_name", "team", "opponent", "is_home").agg(F.max("ppg").alias("ppg"), F.max("opponent_ppg").alias("opponent_ppg"))
+    teams = met.groupBy("file_name", "team").agg(
+        F.max("ppg").alias("ppg"), F.count(F.lit(1)).alias("met"), F.sum("is_home").alias("met_at_home"),
+        F.sum("opponent_ppg").alias("met_ppg"))
+    per_file = Window.partitionBy("file_name")
+    others, all_ppg = F.count(F.lit(1)).over(per_file) - 1, F.sum("ppg").over(per_file)
     left = 2 * F.col("others") - F.col("met")
-    return strength.join(played, ["file_name", "team"]).join(files, "file_name").select(
+    return teams.withColumns({"others": others, "all_ppg": all_ppg}).select(
         "file_name", season_from_code(season_code(F.col("file_name"))).alias("season"), "team",
         left.alias("matches_left"), (F.col("others") - F.col("met_at_home")).alias("home_left"),
         F.try_divide((2 * (F.col("all_ppg") - F.col("ppg")) - F.col("met_ppg")).cast("double"), left).alias("opponents_ppg"))
