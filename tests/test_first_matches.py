@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from leaguecast.operators.reports import rolling_venue_form
 from leaguecast.operators.team_matches import first_matches, with_matchday
 
 
@@ -28,3 +29,14 @@ def test_rows_are_moved_before_they_are_sorted(spark):
     plan = first_matches(made_up_matches(spark), 31)._jdf.queryExecution().optimizedPlan().toString()
     # The window over all rows comes first in the plan; right below it, rows are dealt out, not sorted.
     assert plan.index("RepartitionByExpression") < plan.index("Union")
+
+
+def test_venue_form_is_the_same_for_crowded_teams(spark):
+    tm = made_up_matches(spark).withColumn("points", F.col("win") * 3 + F.col("draw"))
+    plain = rolling_venue_form(tm, 31)
+    # No rows are written aside where no team-season is crowded.
+    assert "LogicalRDD" not in plain._jdf.queryExecution().optimizedPlan().toString()
+    expected = sorted(map(str, plain.collect()))
+    assert len(expected) == 500
+    for crowded_rows in (0, 100):
+        assert sorted(map(str, rolling_venue_form(tm, 31, crowded_rows=crowded_rows).collect())) == expected
