@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from leaguecast.plans import pipeline, refresh
-from leaguecast.sources.season_files import append_season_files, read_season_files
+from leaguecast.sources.season_files import append_season_files, read_loaded, read_season_files
 from tests.compare import assert_same_rows, scale_dir, spark_rows
 from tests.test_plans import plan_text
 
@@ -43,6 +43,8 @@ def test_loading_again_adds_nothing(spark):
     first = sorted(map(tuple, append_season_files(spark, f"file://{folder}", table).collect()))
     second = sorted(map(tuple, append_season_files(spark, f"file://{folder}", table).collect()))
     assert first == second and len(first) == 5
+    # Only files that hold a line twice are compared line by line.
+    assert "LeftAnti" in read_loaded(spark, table)._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_refresh_equals_a_full_build_and_is_idempotent(spark):
