@@ -145,3 +145,24 @@ def test_headers_keep_their_columns_in_any_order(spark, tmp_path):
             (1, "1.9", None, "a", "b", "2,1", None, None, "2024/2025", None), (2, None, "2.1", "c", None, None, "9", None, None, None),
             (3, "8", None, None, None, "7", None, "3", None, None)]
         assert added_values(loaded, columns).count() == 9
+
+
+def test_lines_of_a_large_file_are_placed_where_they_are_read(spark, tmp_path):
+    """A made-up file that several tasks read, some of its lines quoted, and a small one with other columns."""
+    names = [f'"Team ""{i}"", FC"' if i % 7 == 0 else f"Team {i}" for i in range(1, 6001)]
+    for load, text in ((1, ["Div,HomeTeam,FTHG", *[f"E0,{name},{i}" for i, name in enumerate(names, 1)]]), (2, ["FTHG,Div", "5,E1"])):
+        (tmp_path / str(load)).mkdir()
+        (tmp_path / str(load) / "e0_2526.csv").write_text("\n".join(text) + "\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.autoBroadcastJoinThreshold": "20000"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = read_season_files(spark, [f"file:{tmp_path}/1", f"file:{tmp_path}/2"]).select("file_id", "line_no", "div", "home_team", "fthg")
+        assert "SortMergeJoin" not in plan_text(rows)
+        loaded = sorted(map(tuple, rows.collect()))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    plain = [name[1:-1].replace('""', '"') if name.startswith('"') else name for name in names]
+    assert loaded == [*[(1, i, "E0", name, str(i)) for i, name in enumerate(plain, 1)], (2, 1, "E1", None, "5")]
